@@ -127,3 +127,90 @@ def request_keywords(base: str) -> dict[int, tuple[str | None, list[str] | None]
         else:
             out[int(r.request_id)] = (kind, None)
     return out
+
+
+def valid_vec(factors, bias) -> bool:
+    if factors is None or bias is None or (isinstance(bias, float) and math.isnan(bias)):
+        return False
+    vals = list(factors)
+    return len(vals) == 10 and all(v is not None and not math.isnan(v) for v in vals)
+
+
+def factor_map(base: str, name: str, key: str) -> dict:
+    out = {}
+    for r in read(base, name).itertuples():
+        if valid_vec(r.factors, r.bias):
+            out[getattr(r, key)] = (list(r.factors), r.bias)
+    return out
+
+
+def score(u, v) -> float:
+    s = 0.0
+    for a, b in zip(u[0], v[0]):
+        s += a * b
+    return s + u[1] + v[1]
+
+
+def blacklists(base: str) -> dict[int, set[str]]:
+    out = {}
+    for r in read(base, "users").itertuples():
+        if r.blacklist is not None and r.user_id is not None and not pd.isna(r.user_id):
+            out[int(r.user_id)] = {p for p in r.blacklist.split(",") if p != ""}
+    return out
+
+
+def seen(base: str) -> set[tuple[int, str]]:
+    i = read(base, "interactions")
+    i = i[i.user_id.notna() & i.song_mid.notna()]
+    return set(zip(i.user_id.astype(int), i.song_mid))
+
+
+def tag_count(tags, keywords) -> int:
+    kws = [k for k in keywords if k]
+    if not kws:
+        return 0
+    pattern = re.compile("|".join(re.escape(k) for k in kws), re.IGNORECASE)
+    return len(pattern.findall(tags or ""))
+
+
+def recommend_all(base: str) -> dict[int, dict]:
+    """request_id -> chosen song and its match count and score, for searches and confessions."""
+    kw = request_keywords(base)
+    cat = catalog(base)
+    songs = list(cat.itertuples())
+    users_f = factor_map(base, "user_factors", "user_id")
+    items_f = factor_map(base, "item_factors", "song_mid")
+    black = blacklists(base)
+    heard = seen(base)
+    reqs = read(base, "requests").drop_duplicates("request_id")
+    out = {}
+    for r in reqs.itertuples():
+        kind, keywords = kw[int(r.request_id)]
+        if kind not in ("search", "confide"):
+            continue
+        uid = None if pd.isna(r.user_id) else int(r.user_id)
+        kws = [k for k in keywords if k]
+        known = uid is not None and uid in users_f
+        blocked = black.get(uid, set()) if uid is not None else set()
+        cands = []
+        for s in songs:
+            c = tag_count(s.tags, kws) if kws else 0
+            if kws and c < 1:
+                continue
+            if s.song_mid in blocked:
+                continue
+            if uid is not None and not known and not kws and (uid, s.song_mid) in heard:
+                continue
+            sc = score(users_f[uid], items_f[s.song_mid]) if known and s.song_mid in items_f else None
+            plays = None if pd.isna(s.total_plays) else int(s.total_plays)
+            key = (-c, (0, -sc) if sc is not None else (1, 0), (0, -plays) if plays is not None
+                   else (1, 0), int(s.song_ord))
+            cands.append((key, s.song_mid, c, sc))
+        if cands:
+            _, mid, c, sc = min(cands)
+            out[int(r.request_id)] = {"user_id": uid, "song_mid": mid, "match_count": c,
+                                      "score": sc if known else None, "known": known}
+        else:
+            out[int(r.request_id)] = {"user_id": uid, "song_mid": None, "match_count": None,
+                                      "score": None, "known": known}
+    return out
