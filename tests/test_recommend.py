@@ -132,3 +132,19 @@ def test_rank_items_and_default_picks_match_brute_force(spark, request, which):
             cands.append(((0, -sc) if sc is not None else (1, 0),
                           (0, -plays) if plays is not None else (1, 0), s.song_ord, s.song_mid))
         assert picks[uid] == (min(cands)[3] if cands else None)
+
+
+def test_blocked_top_items_with_many_blocks(spark, small):
+    from pyspark.sql import functions as F
+
+    from tunesift.operators.factors import top_items, valid_rows
+    from tunesift.sources.tables import Tables
+
+    t = Tables(spark, small)
+    users = valid_rows(t.user_factors).withColumn("k", (F.col("user_id") % 4 + 1).cast("int"))
+    items = valid_rows(t.item_factors).select("song_mid", "factors", "bias")
+    one = {(r.user_id, r["rank"], r.song_mid) for r in
+           top_items(users, items, ["song_mid"], [True], block_size=100000).collect()}
+    many = {(r.user_id, r["rank"], r.song_mid) for r in
+            top_items(users, items, ["song_mid"], [True], block_size=7).collect()}
+    assert one == many and len(one) > 0

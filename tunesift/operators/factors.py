@@ -82,10 +82,10 @@ def top_items(users: DataFrame, items: DataFrame, tie_cols: Sequence[str],
     tie_cols = list(tie_cols)
     extra = [c for c in tie_cols if c != "song_mid"]
     u = (users.select("user_id", "factors", "bias", F.col(k_col).cast("int").alias("k"))
-         .withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(nu)))
+         .withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(nu)).cast("int"))
          .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(ni - 1)))))
     it = (items.select("song_mid", "factors", "bias", *extra)
-          .withColumn("ib", F.pmod(F.xxhash64("song_mid"), F.lit(ni)))
+          .withColumn("ib", F.pmod(F.xxhash64("song_mid"), F.lit(ni)).cast("int"))
           .withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(nu - 1)))))
     tie_schema = {f.name: f.dataType.simpleString() for f in items.schema.fields}
     out_schema = ", ".join(["user_id long", "song_mid string", "score double"]

@@ -38,8 +38,9 @@ def gram_index(catalog: DataFrame) -> DataFrame:
 
 
 def keyword_songs(keywords: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(keyword, song_mid, tags, total_plays, song_ord) for each catalog song whose tags
-    contain the keyword, ignoring case. ``keywords`` has one column ``keyword``."""
+    """(keyword, song_mid, occ, total_plays, song_ord) for each catalog song whose tags
+    contain the keyword, ignoring case; occ counts its non-overlapping occurrences.
+    ``keywords`` has one column ``keyword``."""
     index = gram_index(catalog)
     gram_df = index.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
     chars, pairs = _grams(fold(F.col("keyword")))
@@ -50,29 +51,51 @@ def keyword_songs(keywords: DataFrame, catalog: DataFrame) -> DataFrame:
               .groupBy("keyword")
               .agg(F.min_by("gram", F.struct(F.coalesce("df", F.lit(0)), "gram")).alias("gram")))
     cols = catalog.select("song_mid", "tags", "total_plays", "song_ord")
+    occ = F.regexp_count(F.coalesce("tags", F.lit("")), word_pattern(F.col("keyword")))
     return (probes.join(index, "gram").select("keyword", "song_mid")
             .join(cols, "song_mid")
-            .where(F.regexp_like(F.coalesce("tags", F.lit("")), word_pattern(F.col("keyword"))))
-            .select("keyword", "song_mid", "tags", "total_plays", "song_ord"))
+            .withColumn("occ", occ.cast("long"))
+            .where(F.col("occ") > 0)
+            .select("keyword", "song_mid", "occ", "total_plays", "song_ord"))
 
 
 def distinct_lists(keyed: DataFrame) -> DataFrame:
-    """Distinct non-empty cleaned keyword lists of (key, keywords) rows."""
+    """Distinct non-empty cleaned keyword lists of (key, keywords) rows, each with a list_id.
+
+    The table is small (one row per distinct list) and checkpointed, so its ids stay fixed
+    for every later join."""
     return (keyed.select(clean_keywords(F.col("keywords")).alias("keywords"))
-            .where(F.size("keywords") > 0).distinct())
+            .where(F.size("keywords") > 0).distinct()
+            .withColumn("list_id", F.monotonically_increasing_id())
+            .checkpoint(eager=True))
 
 
 def list_matches(lists: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(keywords, song_mid, match_count, total_plays, song_ord) for each distinct list and
-    each catalog song it matches at least once."""
+    """(list_id, song_mid, match_count, total_plays, song_ord) for each distinct list
+    (list_id, keywords) and each catalog song it matches at least once.
+
+    When only one keyword of a list occurs in a song, the list's count is that keyword's own
+    occurrence count: no other keyword can match anywhere, so the scan takes the same
+    matches. Only pairs where two or more keywords occur are counted with the whole ordered
+    pattern, sorted by list within each partition so each pattern is compiled once per run.
+    """
     words = lists.select(F.explode(F.array_distinct("keywords")).alias("keyword")).distinct()
     hits = keyword_songs(words, catalog)
-    pairs = (lists.select("keywords", F.explode(F.array_distinct("keywords")).alias("keyword"))
+    pairs = (lists.select("list_id", F.explode(F.array_distinct("keywords")).alias("keyword"))
              .join(hits, "keyword")
-             .dropDuplicates(["keywords", "song_mid"]))
-    return pairs.select("keywords", "song_mid",
-                        match_count(F.col("tags"), F.col("keywords")).alias("match_count"),
-                        "total_plays", "song_ord")
+             .groupBy("list_id", "song_mid")
+             .agg(F.count(F.lit(1)).alias("_words"), F.sum("occ").alias("_occ"),
+                  F.max("total_plays").alias("total_plays"), F.min("song_ord").alias("song_ord")))
+    single = pairs.where(F.col("_words") == 1).select(
+        "list_id", "song_mid", F.col("_occ").alias("match_count"), "total_plays", "song_ord")
+    multi = (pairs.where(F.col("_words") > 1)
+             .join(lists.select("list_id", "keywords"), "list_id")
+             .join(catalog.select("song_mid", "tags"), "song_mid")
+             .sortWithinPartitions("list_id")
+             .select("list_id", "song_mid",
+                     match_count(F.col("tags"), F.col("keywords")).alias("match_count"),
+                     "total_plays", "song_ord"))
+    return single.unionByName(multi)
 
 
 def songs_matching(catalog: DataFrame, keywords: list[str]) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tunesift.functions.matching import clean_keywords
 from tunesift.operators.catalog import first_per_key, plays_order
 from tunesift.operators.factors import score_pairs, top_items, valid_rows
-from tunesift.operators.matching import list_matches
+from tunesift.operators.matching import distinct_lists, list_matches
 from tunesift.operators.ranking import first_free, global_rank
 
 
@@ -99,32 +99,33 @@ def recommend(requests: DataFrame, catalog: DataFrame, users: DataFrame, interac
     with_kw = reqs.where(F.size("kw") > 0)
     no_kw = reqs.where(F.size("kw") == 0)
 
-    lists = with_kw.select(F.col("kw").alias("keywords")).distinct()
+    lists = distinct_lists(with_kw.select(F.col("kw").alias("keywords")))
+    with_kw = with_kw.join(lists, with_kw["kw"] == lists["keywords"]).drop("keywords")
     matches = list_matches(lists, catalog)
     requesters = with_kw.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     longest = (requesters.join(blacklist, "user_id").groupBy("user_id").count()
                .agg(F.max("count").alias("m")).first()["m"]) or 0
     keep = int(longest) + 1
 
-    by_list = Window.partitionBy("keywords").orderBy(*_match_order())
-    by_count = Window.partitionBy("keywords").orderBy(F.col("match_count").desc())
+    by_list = Window.partitionBy("list_id").orderBy(*_match_order())
+    by_count = Window.partitionBy("list_id").orderBy(F.col("match_count").desc())
     first_rows = matches.withColumn("_r", F.row_number().over(by_list)).where(F.col("_r") <= keep)
     tied_rows = matches.withColumn("_r", F.rank().over(by_count)).where(F.col("_r") <= keep)
 
     guests = with_kw.where(F.col("user_id").isNull())
-    guest_pick = (guests.join(first_rows.where(F.col("_r") == 1), F.col("kw") == F.col("keywords"))
+    guest_pick = (guests.join(first_rows.where(F.col("_r") == 1), "list_id")
                   .select("request_id", "song_mid", "match_count",
                           F.lit(None).cast("double").alias("score")))
 
     new_members = with_kw.where(F.col("known") == F.lit(False))
-    new_cands = (new_members.join(first_rows, F.col("kw") == F.col("keywords"))
+    new_cands = (new_members.join(first_rows, "list_id")
                  .join(blacklist, ["user_id", "song_mid"], "left_anti"))
     new_pick = (first_per_key(new_cands, ["request_id"], [F.col("_r").asc()])
                 .select("request_id", "song_mid", "match_count",
                         F.lit(None).cast("double").alias("score")))
 
     known_members = with_kw.where(F.col("known") == F.lit(True))
-    known_cands = (known_members.join(tied_rows, F.col("kw") == F.col("keywords"))
+    known_cands = (known_members.join(tied_rows, "list_id")
                    .join(blacklist, ["user_id", "song_mid"], "left_anti"))
     top_count = Window.partitionBy("request_id")
     best_tied = (known_cands.withColumn("_m", F.max("match_count").over(top_count))

@@ -55,8 +55,10 @@ class ServiceContext:
     def matches(self) -> DataFrame:
         """(request_id, user_id, song_mid, match_count, total_plays, song_ord) per match."""
         reqs = self.with_keywords()
-        found = list_matches(distinct_lists(reqs), self.catalog)
-        return reqs.select("request_id", "user_id", "keywords").join(found, "keywords").drop("keywords")
+        lists = distinct_lists(reqs)
+        found = list_matches(lists, self.catalog)
+        return (reqs.select("request_id", "user_id", "keywords").join(lists, "keywords")
+                .join(found, "list_id").drop("keywords", "list_id"))
 
 
 def recommend_guest(spark: SparkSession, base: str) -> DataFrame:
@@ -91,10 +93,11 @@ def keep_best_matches(spark: SparkSession, base: str) -> DataFrame:
     """Matches tied at each request's highest match count."""
     ctx = ServiceContext(spark, base)
     reqs = ctx.with_keywords()
-    found = list_matches(distinct_lists(reqs), ctx.catalog)
-    w = Window.partitionBy("keywords").orderBy(F.col("match_count").desc())
+    lists = distinct_lists(reqs)
+    found = list_matches(lists, ctx.catalog)
+    w = Window.partitionBy("list_id").orderBy(F.col("match_count").desc())
     best = found.withColumn("_r", F.rank().over(w)).where(F.col("_r") == 1)
-    return (reqs.select("request_id", "keywords").join(best, "keywords")
+    return (reqs.select("request_id", "keywords").join(lists, "keywords").join(best, "list_id")
             .select("request_id", "song_mid", "match_count"))
 
 
