@@ -76,17 +76,20 @@ w AS (SELECT *, lead(act) OVER (PARTITION BY user_id, song_mid ORDER BY ts, even
 SELECT event_id, user_id, song_mid, ts FROM w WHERE act = 'served' AND nxt = 'dislike'"""
 
 
-def _outcome_rows(t: Tables):
-    out = fb.outcomes(t.feedback, t.interactions).checkpoint(eager=True)
+def _outcome_rows(t: Tables, feedback: DataFrame):
+    out = fb.outcomes(feedback, t.interactions).checkpoint(eager=True)
     appended = out.where(F.col("outcome").isin("kept", "added"))
     numbered = fb.number_new_rows(appended.select("event_id", "ts", "user_id", "song_mid"),
                                   max_or(t.interactions, "seq"), event_order())
     return out, numbered
 
 
-def _apply(spark: SparkSession, base: str, out_dir: str):
+def fold_feedback(spark: SparkSession, base: str, feedback: DataFrame, out_dir: str):
+    """Outcomes of ``feedback`` over the base log and users of ``base``; the log (base rows
+    plus appended rows), the users and the outcomes are written as versions under
+    ``out_dir``. Returns (outcomes, log table, users table)."""
     t = Tables(spark, base)
-    out, numbered = _outcome_rows(t)
+    out, numbered = _outcome_rows(t, feedback)
     rows = fb.log_rows(fb.enrich(numbered, t.users, t.interactions))
     log = VersionedTable(spark, f"{out_dir}/interactions", INTERACTIONS)
     log.start_from([table_path(base, "interactions")])
@@ -104,7 +107,8 @@ def _apply(spark: SparkSession, base: str, out_dir: str):
 
 def apply_feedback(spark: SparkSession, base: str) -> DataFrame:
     """Outcome of every click event; the log and users are written as new versions."""
-    result, _, _ = _apply(spark, base, new_run_dir(spark, "apply_feedback"))
+    result, _, _ = fold_feedback(spark, base, Tables(spark, base).feedback,
+                                 new_run_dir(spark, "apply_feedback"))
     return result
 
 
@@ -174,7 +178,7 @@ FROM users u LEFT JOIN d USING (user_id)"""
 def daily_refresh(spark: SparkSession, base: str) -> DataFrame:
     """The day's feedback applied, then the chart page rebuilt from the updated log."""
     out_dir = new_run_dir(spark, "daily_refresh")
-    _, log, _ = _apply(spark, base, out_dir)
+    _, log, _ = fold_feedback(spark, base, Tables(spark, base).feedback, out_dir)
     songs = Tables(spark, base).songs
     charts = VersionedTable(spark, f"{out_dir}/charts")
     charts.write(chart_page(catalog(songs), songs, log.read()))

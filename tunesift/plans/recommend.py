@@ -25,10 +25,10 @@ EXAMPLE_COUNT_KEYWORDS = ["摇滚", "rock", "民谣", "live"]
 class ServiceContext:
     """The tables of one folder plus the materialised keyword table of its requests."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, requests: DataFrame | None = None):
         self.spark = spark
         self.tables = Tables(spark, base)
-        self.text = TextContext(spark, base)
+        self.text = TextContext(spark, base, requests=requests)
         self.catalog = catalog_of(self.tables.songs)
         self._keywords = None
 

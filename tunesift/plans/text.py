@@ -19,9 +19,11 @@ class TextContext:
     """What keyword extraction needs from a folder of tables: deduplicated requests, the
     tokenizer built from the dictionary, and the IDF table of the catalog's tags."""
 
-    def __init__(self, spark: SparkSession, base: str, force_join: bool = False):
+    def __init__(self, spark: SparkSession, base: str, force_join: bool = False,
+                 requests: DataFrame | None = None):
         self.tables = Tables(spark, base)
-        self.requests = dedupe_requests_df(self.tables.requests)
+        given = self.tables.requests if requests is None else requests
+        self.requests = dedupe_requests_df(given)
         self.tokenizer = Tokenizer(dictionary_words(self.tables.dictionary), force_join=force_join)
         self._idf = None
 
