@@ -52,15 +52,6 @@ def score_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFra
             .drop("_uf", "_ub", "_if", "_ib"))
 
 
-def _sequential_scores(U: np.ndarray, V: np.ndarray, ub: np.ndarray, vb: np.ndarray) -> np.ndarray:
-    S = np.zeros((U.shape[0], V.shape[0]))
-    for d in range(U.shape[1]):
-        S += U[:, d:d + 1] * V[None, :, d]
-    S += ub[:, None]
-    S += vb[None, :]
-    return S
-
-
 def top_items(users: DataFrame, items: DataFrame, tie_cols: Sequence[str],
               tie_ascending: Sequence[bool], k_col: str = "k",
               block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -92,13 +83,21 @@ def top_items(users: DataFrame, items: DataFrame, tie_cols: Sequence[str],
                            + [f"{c} {tie_schema[c]}" for c in extra])
     ascending = list(tie_ascending)
 
+    def sequential_scores(U, V, ub, vb):
+        S = np.zeros((U.shape[0], V.shape[0]))
+        for d in range(U.shape[1]):
+            S += U[:, d:d + 1] * V[None, :, d]
+        S += ub[:, None]
+        S += vb[None, :]
+        return S
+
     def block_top(udf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
         if udf.empty or idf.empty:
             return pd.DataFrame({c: [] for c in ["user_id", "song_mid", "score", *extra]})
         idf = idf.sort_values(tie_cols, ascending=ascending, na_position="last", kind="stable")
         V = np.stack(idf["factors"].to_numpy()).astype(float)
         U = np.stack(udf["factors"].to_numpy()).astype(float)
-        S = _sequential_scores(U, V, udf["bias"].to_numpy(float), idf["bias"].to_numpy(float))
+        S = sequential_scores(U, V, udf["bias"].to_numpy(float), idf["bias"].to_numpy(float))
         order = np.argsort(-S, axis=1, kind="stable")
         ks = udf["k"].to_numpy()
         rows_u, cols = [], []

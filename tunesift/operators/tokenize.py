@@ -80,43 +80,45 @@ class Tokenizer:
                    .groupBy(key, "_p").agg(F.max("_n").alias("_n"))
                    .groupBy(key).agg(F.collect_list(F.struct("_p", "_n")).alias("_w")))
         joined = df.join(longest, key, "left")
-        walked = _walk(F.col(text), F.transform("_w", lambda s: s["_p"]),
+        walked = _make_walk()(F.col(text), F.transform("_w", lambda s: s["_p"]),
                        F.transform("_w", lambda s: s["_n"]))
         return joined.withColumn(out, walked).drop("_w")
 
 
-def _is_latin(ch: str) -> bool:
-    return ch.isascii() and ch.isalnum()
-
-
-def _walk_one(text, starts, lens) -> list[str]:
-    if text is None:
-        return []
-    chars = list(text)
-    longest = {}
-    if starts is not None:
-        for p, n in zip(starts, lens):
-            longest[int(p)] = int(n)
-    out, i, n = [], 0, len(chars)
-    while i < n:
-        w = longest.get(i)
-        if w:
-            out.append("".join(chars[i:i + w]))
-            i += w
-        elif _is_latin(chars[i]):
-            j = i
-            while j < n and _is_latin(chars[j]):
-                j += 1
-            out.append("".join(chars[i:j]))
-            i = j
-        elif "一" <= chars[i] <= "龥":
-            out.append(chars[i])
-            i += 1
-        else:
-            i += 1
-    return out
-
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _walk(text: pd.Series, starts: pd.Series, lens: pd.Series) -> pd.Series:
-    return pd.Series([_walk_one(t, s, n) for t, s, n in zip(text, starts, lens)])
+def _make_walk():
+    """The Arrow-batched walk over each text, built as a closure so it ships by value."""
+
+    def is_latin(ch: str) -> bool:
+        return ch.isascii() and ch.isalnum()
+
+    def walk_one(text, starts, lens) -> list[str]:
+        if text is None:
+            return []
+        chars = list(text)
+        longest = {}
+        if starts is not None:
+            for p, n in zip(starts, lens):
+                longest[int(p)] = int(n)
+        out, i, n = [], 0, len(chars)
+        while i < n:
+            w = longest.get(i)
+            if w:
+                out.append("".join(chars[i:i + w]))
+                i += w
+            elif is_latin(chars[i]):
+                j = i
+                while j < n and is_latin(chars[j]):
+                    j += 1
+                out.append("".join(chars[i:j]))
+                i = j
+            elif "一" <= chars[i] <= "龥":
+                out.append(chars[i])
+                i += 1
+            else:
+                i += 1
+        return out
+
+    def walk(text: pd.Series, starts: pd.Series, lens: pd.Series) -> pd.Series:
+        return pd.Series([walk_one(t, s, n) for t, s, n in zip(text, starts, lens)])
+
+    return F.pandas_udf(walk, T.ArrayType(T.StringType()))
