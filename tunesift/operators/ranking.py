@@ -49,8 +49,9 @@ def first_free(users: DataFrame, excluded: DataFrame, ranked: DataFrame,
     pos is null when every position is excluded.
     """
     n = ranked.count()
-    ex = (excluded.join(ranked.select("song_mid", pos), "song_mid")
-          .select("user_id", F.col(pos).alias("_p")).distinct())
+    ex = (excluded.join(users.select("user_id"), "user_id", "left_semi")
+          .join(ranked.select("song_mid", pos), "song_mid")
+          .select("user_id", F.col(pos).alias("_p")).distinct().checkpoint(eager=True))
     after = (ex.select("user_id", (F.col("_p") + 1).alias("_p"))
              .join(ex, ["user_id", "_p"], "left_anti"))
     first = (users.select("user_id", F.lit(1).cast("long").alias("_p"))

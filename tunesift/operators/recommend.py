@@ -15,6 +15,7 @@ so they are answered once per user.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ def member_default_picks(members: DataFrame, catalog: DataFrame, blacklist: Data
              .withColumn("k", F.coalesce("_b", F.lit(0)) + 1).drop("_b"))
     items = (valid_rows(item_factors).join(catalog.select("song_mid", "total_plays", "song_ord"),
                                            "song_mid"))
-    best = top_items(users, items, ["total_plays", "song_ord"], [False, True])
+    best = top_items(users, items, ["total_plays", "song_ord"], [False, True]).checkpoint(eager=True)
     free = best.join(blacklist, ["user_id", "song_mid"], "left_anti")
     picked = first_per_key(free, ["user_id"], [F.col("rank").asc()]).select(
         "user_id", "song_mid", "score")
@@ -107,6 +108,13 @@ def recommend(requests: DataFrame, catalog: DataFrame, users: DataFrame, interac
                .agg(F.max("count").alias("m")).first()["m"]) or 0
     keep = int(longest) + 1
 
+    # When both the known-member branch and the other branches have requests, the matches
+    # feed both, so they are cached once; each branch then takes a literal top-k per list,
+    # which Spark plans as a partial WindowGroupLimit.
+    n_known = with_kw.where(F.col("known") == F.lit(True)).count()
+    n_other = with_kw.where(F.col("known").isNull() | (F.col("known") == F.lit(False))).count()
+    if n_known and n_other:
+        matches = matches.persist(StorageLevel.MEMORY_AND_DISK)
     by_list = Window.partitionBy("list_id").orderBy(*_match_order())
     by_count = Window.partitionBy("list_id").orderBy(F.col("match_count").desc())
     first_rows = matches.withColumn("_r", F.row_number().over(by_list)).where(F.col("_r") <= keep)
