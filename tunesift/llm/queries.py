@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunesift.llm.decontamination import find_benchmark_passages
 from tunesift.llm.language import identify_languages, train_language_model
+from tunesift.llm.packing import pack_documents
 from tunesift.llm.quality import grade_documents, train_grade_model
+from tunesift.llm.simhash import simhash_groups
 
 #: Ratings from 0 to 2: toxic texts, texts of low quality, good texts.
 GOOD_GRADE = 2
@@ -45,3 +50,30 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     docs = docs.withColumn("held_out", F.coalesce(remainder("doc_id", 5) == 0, F.lit(False)))
     model = train_grade_model(docs.where(~F.col("held_out")), ratings(table(spark, folder, "labels")))
     return grade_documents(docs, model, GOOD_GRADE).drop("text")
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near duplicates it is in."""
+    groups = simhash_groups(table(spark, folder, "documents"), shingle_words=3, max_bits=2)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of ten words from a benchmark item."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = find_benchmark_passages(docs, table(spark, folder, "benchmark"), window=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", F.array_sort("items")), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def vocabulary_path() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents in sequences of 1024 subwords, related texts side by side."""
+    pieces = pack_documents(table(spark, folder, "documents"), vocabulary_path())
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
