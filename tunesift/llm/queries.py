@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunesift.llm.chat_format import format_chats, formatted, gather_messages, loss_text, read_turns
 from tunesift.llm.decontamination import find_benchmark_passages
 from tunesift.llm.language import identify_languages, train_language_model
 from tunesift.llm.packing import pack_documents
 from tunesift.llm.quality import grade_documents, train_grade_model
 from tunesift.llm.simhash import simhash_groups
+from tunesift.llm.url_rules import SPAM_PATTERNS, judge_urls, rule_table
 
 #: Ratings from 0 to 2: toxic texts, texts of low quality, good texts.
 GOOD_GRADE = 2
@@ -77,3 +79,30 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents in sequences of 1024 subwords, related texts side by side."""
     pieces = pack_documents(table(spark, folder, "documents"), vocabulary_path())
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+#: Sites with their own verdict; other pages are judged by the spam patterns.
+SITE_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
+              ("allow", "com/fr/"), ("block", "com/de/"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by its address."""
+    pages = table(spark, folder, "pages").select("page_id", "url")
+    return judge_urls(pages, rule_table(pages, SITE_RULES, SPAM_PATTERNS)).drop("url")
+
+
+def chat_digests(rows: DataFrame) -> DataFrame:
+    """Digests of every formatted chat, read back from the formatted text and its loss mask.
+
+    ``rows`` has conv_id, turn, role and text. Digests equal those of the source where nothing
+    was lost or moved.
+    """
+    chats = format_chats(gather_messages(rows)).select(
+        "conv_id", formatted(F.col("segments")).alias("formatted"), loss_text(F.col("segments")).alias("loss"))
+    chats = chats.withColumn("turns", read_turns(F.col("formatted")))
+    spoken = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return chats.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
