@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tunesift.llm.chat_format import format_chats, formatted, gather_messages, loss_text, read_turns
 from tunesift.llm.decontamination import find_benchmark_passages
+from tunesift.llm.embedding_dedup import link_embeddings
+from tunesift.llm.kd_shards import shard_documents
 from tunesift.llm.language import identify_languages, train_language_model
 from tunesift.llm.packing import pack_documents
 from tunesift.llm.quality import grade_documents, train_grade_model
@@ -106,3 +108,18 @@ def chat_digests(rows: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """40 shards of nearly equal bytes, each narrow in length, source and language."""
+    docs = table(spark, folder, "documents")
+    order = lambda name: F.pmod(F.xxhash64(F.col(name)), F.lit(1 << 20))  # one number for each name
+    placed = shard_documents(docs, {"length": F.log1p(F.octet_length("text")), "source": order("source"),
+                                    "language": order("lang")}, shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of every vector at a cosine of 0.9 or more, and the group it is in."""
+    return link_embeddings(table(spark, folder, "embeddings"), least_cosine=0.9)
