@@ -12,9 +12,11 @@ from tunesift.llm.decontamination import find_benchmark_passages
 from tunesift.llm.embedding_dedup import link_embeddings
 from tunesift.llm.kd_shards import shard_documents
 from tunesift.llm.language import identify_languages, train_language_model
+from tunesift.llm.lattice import score_texts
 from tunesift.llm.packing import pack_documents
 from tunesift.llm.quality import grade_documents, train_grade_model
 from tunesift.llm.simhash import simhash_groups
+from tunesift.llm.subwords import read_ranks
 from tunesift.llm.url_rules import SPAM_PATTERNS, judge_urls, rule_table
 
 #: Ratings from 0 to 2: toxic texts, texts of low quality, good texts.
@@ -123,3 +125,12 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Links of every vector at a cosine of 0.9 or more, and the group it is in."""
     return link_embeddings(table(spark, folder, "embeddings"), least_cosine=0.9)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by the lattice; one in seven is held out of the fit."""
+    held_out = F.coalesce(remainder("doc_id", 7) == 2, F.lit(False))
+    docs = table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("trains"))
+    scored = score_texts(docs, read_ranks(spark, vocabulary_path()))
+    return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
