@@ -35,7 +35,7 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text", max_bytes: int = 8 << 20,
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", max_bytes: int = 4 << 20,
            max_rows: int = 4096) -> Iterator[pa.RecordBatch]:
     """The same rows in pieces of at most ``max_bytes`` of text, or one row beyond that."""
     for batch in batches:

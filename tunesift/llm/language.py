@@ -62,7 +62,7 @@ def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, max_rows=1024):
+    for batch in slices(batches, max_bytes=2 << 20, max_rows=1024):
         keys, row, sizes = _grams(batch.column("text"))
         counts = np.zeros((batch.num_rows, BUCKETS), np.float32)
         for key in keys:
@@ -183,7 +183,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = held.value
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=2 << 20):
             text = batch.column("text")
             readable = pc.fill_null(pc.match_substring_regex(text, r"\p{L}"), False)
             if own is None:

@@ -142,7 +142,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     """(word, c) for every distinct word of ``docs`` (text, trains); c counts training texts only."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_bytes=12 << 20):
+        for batch in slices(batches, max_bytes=8 << 20):
             words = split_words(batch.column("text"), NOT_SPACE)
             coded = pc.dictionary_encode(words.values)
             trains = batch.column("trains").to_numpy(zero_copy_only=False).astype(np.float64)

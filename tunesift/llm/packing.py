@@ -133,7 +133,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = 1024, end: in
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(window, TaskContext.get().partitionId() << 40)
-        for batch in slices(batches, max_bytes=16 << 20, max_rows=shard_documents):
+        for batch in slices(batches, max_bytes=8 << 20, max_rows=shard_documents):
             ids, bounds = encode(batch.column("text"), ranks.value, end)
             row, start, length, sequence, offset = packer.pack(ids, bounds)
             data, first = ids.tobytes(), 4 * (bounds[row] + start)

@@ -171,7 +171,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -
     docs = docs.select("doc_id", "text")
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_bytes=4 << 20):
+        for batch in slices(batches, max_bytes=2 << 20):
             value = fingerprints(batch.column("text"), shingle_words)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(value.view(np.int64))],
                                              ["doc_id", "fingerprint"])
