@@ -48,6 +48,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", max_bytes: int
             stop = max(start + 1, min(stop, start + max_rows))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # idle workers are kept for later tasks
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
