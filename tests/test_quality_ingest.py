@@ -92,3 +92,41 @@ def test_approximations_within_bounds(spark, request, which):
             slack = max(1, 0.01 * len(vals))
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= slack
+
+
+def test_csv_text_is_kept_exactly(spark, tmp_path):
+    from tunesift.sources.ingest import load_users
+
+    path = tmp_path / "users.csv"
+    # Made-up accounts: an empty blacklist in quotes, doubled quotes and a line break in a name.
+    path.write_text('user_id,user_name,blacklist\n1,"","" \n2,"a ""b"" c",\n3,"""q""","x,y"\n4,"two\nlines",""\n',
+                    encoding="utf-8")
+    rows = {r.user_id: (r.user_name, r.blacklist) for r in load_users(spark, f"file://{path}", "csv").collect()}
+    assert (rows[1][0], rows[2], rows[3]) == ("", ('a "b" c', None), ('"q"', "x,y"))
+    assert rows[4] == ("two\nlines", "")
+
+
+def test_one_bad_file_under_a_uri_is_rejected(spark, tmp_path, small):
+    from tunesift.sources.ingest import load_interactions
+    from tunesift.sources.tables import read_table
+
+    folder = tmp_path / "all files"
+    log = read_table(spark, small, "interactions").coalesce(1)
+    log.write.parquet(str(folder))
+    log.drop("album").write.mode("append").parquet(str(folder))
+    loaded, report = load_interactions(spark, [f"file://{folder}"])
+    assert loaded.count() == log.count()
+    assert sorted(r["status"] for r in report) == ["loaded", "rejected"]
+
+
+def test_unreadable_versions_stop_a_write(spark, tmp_path):
+    from tunesift.sources.snapshot import VersionedTable
+
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.write(spark.range(3))
+    listed = tmp_path / "t" / "_versions"
+    (listed / "part-broken.parquet").write_bytes(b"not a table")  # made-up damage
+    with pytest.raises(Exception):
+        table.append(spark.range(2))
+    (listed / "part-broken.parquet").unlink()
+    assert table.latest_version() == 1 and table.read().count() == 3

@@ -110,3 +110,29 @@ def test_stream_feedback_equals_batch(spark, small):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     got = jobs.feedback_stream(spark, flat, small, out, max_files=1)
     assert_same_rows(got, duck(small).sql(feedback.APPLY_FEEDBACK_SQL).df())
+
+
+def test_streams_keep_rows_that_arrive_in_reverse(spark, small):
+    """One file a batch, newest first, with a stop between: nothing is too late to count."""
+    from pyspark.sql import functions as F
+
+    def streamed(job, name):
+        src, add_rest = _restartable(spark, _split(spark, small, name, F.col("ts").desc(), parts=5))
+        out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        job(spark, src, out, max_files=1)
+        add_rest()
+        return job(spark, src, out, max_files=1)
+
+    assert_same_rows(streamed(jobs.dedupe_feedback_stream, "feedback"),
+                     duck(small).sql(feedback.DEDUPE_FEEDBACK_SQL).df())
+    volume = streamed(jobs.request_volume_stream, "requests")
+    assert volume.agg(F.sum("requests")).first()[0] == text.dedupe_requests(spark, small).count()
+
+    def answered(spark, src, out, max_files):
+        return jobs.recommendations_stream(spark, src, small, out, max_files)
+
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    got = streamed(answered, "requests")
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before
+    want = recommend.answers(recommend.ServiceContext(spark, small))
+    assert_same_rows(got.select(sorted(got.columns)), want.select(sorted(want.columns)).toPandas())

@@ -38,20 +38,3 @@ def enrich_text(rows: DataFrame, key: str, text: str, prefix: str, complete: Com
     table = VersionedTable(rows.sparkSession, store)
     table.write(complete_prompts(prompts, complete))
     return with_prompt.join(table.read(), "prompt", "left").select(key, text, "prompt", "answer")
-
-
-def offline_topic_words(prefix: str = "") -> Completer:
-    """A local stand-in for a remote model: answers with the Chinese runs and Latin words of
-    the request, in the topic-word format. For runs without network access."""
-
-    def complete(prompts: list[str]) -> list[str | None]:
-        import re
-
-        out = []
-        for p in prompts:
-            body = p[len(prefix):] if prefix and p.startswith(prefix) else p
-            words = re.findall(r"[一-龥]{2,}|[A-Za-z]{2,}", body or "")
-            out.append("主题词：" + "、".join(dict.fromkeys(words)) if words else None)
-        return out
-
-    return complete

@@ -15,7 +15,8 @@ so they are answered once per user.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,9 +86,12 @@ def cold_start_picks(members: DataFrame, catalog: DataFrame, blacklist: DataFram
 
 
 def recommend(requests: DataFrame, catalog: DataFrame, users: DataFrame, interactions: DataFrame,
-              user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
+              user_factors: DataFrame, item_factors: DataFrame,
+              share: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """request_id, user_id, known, song_mid, match_count, score for each request row.
 
+    ``share`` caches a DataFrame that several branches read; who passes it frees the cache.
+
     ``requests`` holds request_id, user_id (null for a guest) and keywords of search and
     confession requests, one row per request.
     """
@@ -114,7 +118,7 @@ def recommend(requests: DataFrame, catalog: DataFrame, users: DataFrame, interac
     n_known = with_kw.where(F.col("known") == F.lit(True)).count()
     n_other = with_kw.where(F.col("known").isNull() | (F.col("known") == F.lit(False))).count()
     if n_known and n_other:
-        matches = matches.persist(StorageLevel.MEMORY_AND_DISK)
+        matches = share(matches)
     by_list = Window.partitionBy("list_id").orderBy(*_match_order())
     by_count = Window.partitionBy("list_id").orderBy(F.col("match_count").desc())
     first_rows = matches.withColumn("_r", F.row_number().over(by_list)).where(F.col("_r") <= keep)

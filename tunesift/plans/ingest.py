@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import glob
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,18 +29,9 @@ WHERE song_mid IS NOT NULL AND song_mid <> ''
 QUALIFY row_number() OVER (PARTITION BY song_mid ORDER BY song_ord) = 1"""
 
 
-def _parts(path: str) -> list[str]:
-    """The files of a table: the path itself, or the data files inside a folder."""
-    if os.path.isdir(path):
-        found = sorted(p for p in glob.glob(os.path.join(path, "*"))
-                       if not os.path.basename(p).startswith(("_", ".")))
-        return found or [path]
-    return [path]
-
-
 def ingest_interactions(spark: SparkSession, base: str) -> DataFrame:
     """Every log row loaded under the declared schema and written as a table."""
-    log, report = ing.load_interactions(spark, _parts(table_path(base, "interactions")))
+    log, report = ing.load_interactions(spark, [table_path(base, "interactions")])
     out = new_run_dir(spark, "ingest_interactions")
     spark.createDataFrame(report, "path string, status string, missing array<string>, "
                                   "extra array<string>").write.parquet(f"{out}/report")

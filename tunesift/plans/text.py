@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +29,18 @@ class TextContext:
         self.tokenizer = Tokenizer(dictionary_words(self.tables.dictionary), force_join=force_join)
         self._idf = None
 
+    def for_requests(self, requests: DataFrame) -> TextContext:
+        """The same tokenizer and term weights for other requests."""
+        other = copy.copy(self)
+        other._idf = self.idf
+        other.requests = dedupe_requests_df(requests)
+        return other
+
     @property
     def idf(self) -> DataFrame:
+        """One row per term; computed once and checkpointed, since several steps join it."""
         if self._idf is None:
-            self._idf = kw.build_idf(catalog(self.tables.songs), self.tokenizer)
+            self._idf = kw.build_idf(catalog(self.tables.songs), self.tokenizer).checkpoint()
         return self._idf
 
     def tokens(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,13 @@ from pyspark.sql import types as T
 from tunesift import schemas
 
 
-def read_raw(spark: SparkSession, path: str, fmt: str = "parquet",
+def read_raw(spark: SparkSession, path: str | list[str], fmt: str = "parquet",
              rename: Mapping[str, str] | None = None) -> DataFrame:
     """Raw rows with every column as found: CSV as text (no type inference), Parquet as stored."""
     if fmt == "csv":
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        # quotes inside quoted text are doubled; only a bare empty field is null
+        df = spark.read.csv(path, header=True, inferSchema=False, quote='"', escape='"', multiLine=True,
+                            nullValue="\x00", emptyValue="")
     else:
         df = spark.read.format(fmt).load(path)
     if rename:
@@ -60,18 +63,22 @@ def load_songs(spark: SparkSession, path: str, fmt: str = "parquet",
 def load_interactions(spark: SparkSession, paths: list[str], fmt: str = "parquet",
                       rename: Mapping[str, str] | None = None) -> tuple[DataFrame | None, list[dict]]:
     """(log, report): every row of every file whose columns are the declared fifteen; files
-    with other columns are rejected whole and listed in the report."""
+    with other columns are rejected whole and listed in the report.
+
+    Spark lists the files, so ``paths`` may lie in any store. Files with one schema are read together.
+    """
     expected = set(schemas.INTERACTIONS.fieldNames())
-    accepted, report = [], []
+    alike: dict[str, list[str]] = {}
+    report = []
     for path in paths:
-        raw = read_raw(spark, path, fmt, rename)
-        found = set(raw.columns)
-        if found != expected:
-            report.append({"path": path, "status": "rejected",
+        for file in sorted(map(unquote, read_raw(spark, path, fmt).inputFiles())):
+            raw = read_raw(spark, file, fmt, rename)
+            found = set(raw.columns)
+            report.append({"path": file, "status": "loaded" if found == expected else "rejected",
                            "missing": sorted(expected - found), "extra": sorted(found - expected)})
-            continue
-        report.append({"path": path, "status": "loaded", "missing": [], "extra": []})
-        accepted.append(conform(raw, schemas.INTERACTIONS))
+            if found == expected:
+                alike.setdefault(raw.schema.json(), []).append(file)
+    accepted = [conform(read_raw(spark, files, fmt, rename), schemas.INTERACTIONS) for files in alike.values()]
     if not accepted:
         return None, report
     log = accepted[0]

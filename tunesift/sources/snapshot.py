@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tunesift.sources.tables import read_if_written
+
 _VERSIONS = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("parts", T.ArrayType(T.StringType())),
@@ -34,10 +36,7 @@ class VersionedTable:
         return f"{self.root}/_versions"
 
     def versions(self) -> list[tuple[int, list[str], str]]:
-        try:
-            rows = self.spark.read.schema(_VERSIONS).parquet(self._versions_path).collect()
-        except Exception:
-            return []
+        rows = read_if_written(self.spark, self._versions_path, _VERSIONS).collect()
         return sorted((r["version"], list(r["parts"]), r["format"]) for r in rows)
 
     def latest_version(self) -> int:

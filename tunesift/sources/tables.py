@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tunesift import schemas
 
@@ -27,3 +29,17 @@ class Tables:
         if name in schemas.TABLES:
             return read_table(self.spark, self.base, name)
         raise AttributeError(name)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet data under ``path``, or no rows if nothing was written there yet.
+
+    Only a missing path counts as not written; any other error is raised, since taking it for an
+    empty table would lose rows.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
