@@ -87,7 +87,7 @@ def cold_start_picks(members: DataFrame, catalog: DataFrame, blacklist: DataFram
 
 def recommend(requests: DataFrame, catalog: DataFrame, users: DataFrame, interactions: DataFrame,
               user_factors: DataFrame, item_factors: DataFrame,
-              share: Callable[[DataFrame], DataFrame]) -> DataFrame:
+              share: Callable[[DataFrame], DataFrame] = lambda df: df.persist()) -> DataFrame:
     """request_id, user_id, known, song_mid, match_count, score for each request row.
 
     ``share`` caches a DataFrame that several branches read; who passes it frees the cache.
