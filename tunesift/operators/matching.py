@@ -7,11 +7,14 @@ Matching is by substring, so tags cannot simply be split and equi-joined ('old'
 2. every distinct keyword probes the index with its rarest gram (every occurrence of the
    keyword contains all of its grams), and the candidates are confirmed with the exact
    case-insensitive literal pattern;
-3. each distinct keyword list is paired with the union of its keywords' songs and counted
-   with the whole ordered pattern, since the count depends on the list order.
+3. ``list_matches`` pairs each distinct keyword list with all its songs, for jobs that return
+   these pairs;
+4. ``shared_matches`` serves jobs that look for a list's best songs. A song holding one keyword
+   of a list is the keyword's own hit, shared by all lists with that keyword; only songs holding
+   two or more are paired with the list and counted with its whole ordered pattern.
 
 All steps are equi-joins and aggregations, so they partition by key and let AQE split
-hot keys; the work grows with the number of true matches, not with lists times songs.
+hot keys.
 """
 
 from __future__ import annotations
@@ -70,32 +73,82 @@ def distinct_lists(keyed: DataFrame) -> DataFrame:
             .checkpoint(eager=True))
 
 
-def list_matches(lists: DataFrame, catalog: DataFrame) -> DataFrame:
+def list_words(lists: DataFrame) -> DataFrame:
+    """(list_id, keyword) per distinct keyword of each list."""
+    return lists.select("list_id", F.explode(F.array_distinct("keywords")).alias("keyword"))
+
+
+def _whole_counts(pairs: DataFrame, lists: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``pairs`` of list_id and song_mid with the match_count of the list's ordered pattern.
+
+    Sorted by list within each partition, so that each pattern is compiled once per run."""
+    return (pairs.join(lists.select("list_id", "keywords"), "list_id")
+            .join(catalog.select("song_mid", "tags"), "song_mid")
+            .sortWithinPartitions("list_id")
+            .withColumn("match_count", match_count(F.col("tags"), F.col("keywords")))
+            .drop("tags", "keywords"))
+
+
+def list_matches(lists: DataFrame, catalog: DataFrame, hits: DataFrame | None = None) -> DataFrame:
     """(list_id, song_mid, match_count, total_plays, song_ord) for each distinct list
     (list_id, keywords) and each catalog song it matches at least once.
 
     When only one keyword of a list occurs in a song, the list's count is that keyword's own
     occurrence count: no other keyword can match anywhere, so the scan takes the same
     matches. Only pairs where two or more keywords occur are counted with the whole ordered
-    pattern, sorted by list within each partition so each pattern is compiled once per run.
+    pattern. ``hits`` are the ``keyword_songs`` of the lists, if the caller has them.
     """
-    words = lists.select(F.explode(F.array_distinct("keywords")).alias("keyword")).distinct()
-    hits = keyword_songs(words, catalog)
-    pairs = (lists.select("list_id", F.explode(F.array_distinct("keywords")).alias("keyword"))
-             .join(hits, "keyword")
+    words = list_words(lists)
+    if hits is None:
+        hits = keyword_songs(words.select("keyword").distinct(), catalog)
+    pairs = (words.join(hits, "keyword")
              .groupBy("list_id", "song_mid")
              .agg(F.count(F.lit(1)).alias("_words"), F.sum("occ").alias("_occ"),
                   F.max("total_plays").alias("total_plays"), F.min("song_ord").alias("song_ord")))
-    single = pairs.where(F.col("_words") == 1).select(
-        "list_id", "song_mid", F.col("_occ").alias("match_count"), "total_plays", "song_ord")
-    multi = (pairs.where(F.col("_words") > 1)
-             .join(lists.select("list_id", "keywords"), "list_id")
-             .join(catalog.select("song_mid", "tags"), "song_mid")
-             .sortWithinPartitions("list_id")
-             .select("list_id", "song_mid",
-                     match_count(F.col("tags"), F.col("keywords")).alias("match_count"),
-                     "total_plays", "song_ord"))
-    return single.unionByName(multi)
+    columns = ["list_id", "song_mid", "match_count", "total_plays", "song_ord"]
+    single = pairs.where(F.col("_words") == 1).withColumnRenamed("_occ", "match_count")
+    multi = _whole_counts(pairs.where(F.col("_words") > 1), lists, catalog)
+    return single.select(columns).unionByName(multi.select(columns))
+
+
+def shared_matches(lists: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The matches of all lists in a form that keeps single-keyword songs shared.
+
+    Returns (words, hits, counted): ``words`` are (list_id, keyword), ``hits`` the songs of each
+    keyword with match_count, and ``counted`` (list_id, song_mid, match_count, total_plays,
+    song_ord). A list's matches are its ``counted`` rows and the hits of its ``words``. A song may
+    come up in both; then its ``counted`` row has the right count and the hit one that is not
+    higher, so the first row in any order that starts with match_count descending is right.
+
+    Where keywords overlap, a hit's count can exceed the list's ("aa" and "a" in "aaa": 2 for the
+    list, 3 for "a"). Lists with such a song have all their matches in ``counted`` and no ``words``.
+    """
+    words = list_words(lists)
+    hits = (keyword_songs(words.select("keyword").distinct(), catalog)
+            .withColumnRenamed("occ", "match_count").checkpoint(eager=True))
+    one = hits.select("song_mid", "total_plays", "song_ord", F.col("keyword").alias("first"),
+                      F.col("match_count").alias("_n1"))
+    two = hits.select("song_mid", F.col("keyword").alias("second"), F.col("match_count").alias("_n2"))
+    together = one.join(two, "song_mid").where(F.col("first") < F.col("second"))
+    word_pairs = (words.withColumnRenamed("keyword", "first")
+                  .join(words.withColumnRenamed("keyword", "second"), "list_id")
+                  .where(F.col("first") < F.col("second")))
+    several = (word_pairs.join(together, ["first", "second"])
+               .groupBy("list_id", "song_mid")
+               .agg(F.max(F.greatest("_n1", "_n2")).alias("_most"),
+                    F.max("total_plays").alias("total_plays"), F.min("song_ord").alias("song_ord")))
+    counted = _whole_counts(several, lists, catalog).checkpoint(eager=True)
+    overlapping = counted.where(F.col("match_count") < F.col("_most")).select("list_id").distinct()
+    columns = ["list_id", "song_mid", "match_count", "total_plays", "song_ord"]
+    counted = counted.select(columns)
+    if overlapping.isEmpty():
+        return words, hits, counted
+    overlapping = overlapping.checkpoint(eager=True)
+    whole = list_matches(lists.join(overlapping, "list_id", "left_semi"), catalog,
+                         hits.withColumnRenamed("match_count", "occ"))
+    return (words.join(overlapping, "list_id", "left_anti"), hits,
+            counted.join(overlapping, "list_id", "left_anti").unionByName(whole)
+            .checkpoint(eager=True))
 
 
 def songs_matching(catalog: DataFrame, keywords: list[str]) -> DataFrame:

@@ -5,25 +5,22 @@ has none), minus the member's blacklist. Order: match_count descending; for memb
 model knows, score descending with nulls last; then total_plays descending with nulls
 last; then song_ord. A new member without keywords also skips songs already in their log.
 
-Work is shared across requests: matches are computed once per distinct keyword list, and
-each list keeps only the candidates that can still win after a blacklist. With B the
-longest blacklist among its requesters, a list keeps its first B + 1 songs for guests and
-new members, and its songs ranked (with ties) within B + 1 by match_count for known
-members, whose ties the model breaks. Requests without keywords depend on the user only,
-so they are answered once per user.
+Work is shared across requests: each distinct (member, keyword list) is answered once, and the
+songs of a keyword are ranked once for all lists that hold it. A member with b blocked songs
+needs the first b + 1 songs of a ranking. For known members, the songs tied at the best count are
+scored once per (member, keyword, count). Requests without keywords depend on the user only, so
+they are answered once per user.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunesift.functions.matching import clean_keywords
 from tunesift.operators.catalog import first_per_key, plays_order
 from tunesift.operators.factors import score_pairs, top_items, valid_rows
-from tunesift.operators.matching import distinct_lists, list_matches
+from tunesift.operators.matching import distinct_lists, shared_matches
 from tunesift.operators.ranking import first_free, global_rank
 
 
@@ -85,12 +82,69 @@ def cold_start_picks(members: DataFrame, catalog: DataFrame, blacklist: DataFram
             .join(ranked, "pos", "left").select("user_id", "song_mid", "total_plays"))
 
 
-def recommend(requests: DataFrame, catalog: DataFrame, users: DataFrame, interactions: DataFrame,
-              user_factors: DataFrame, item_factors: DataFrame,
-              share: Callable[[DataFrame], DataFrame] = lambda df: df.persist()) -> DataFrame:
-    """request_id, user_id, known, song_mid, match_count, score for each request row.
+def best_matches(wanted: DataFrame, lists: DataFrame, catalog: DataFrame, blacklist: DataFrame,
+                 user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
+    """The best match of each (user_id, list_id, known) row that has one.
 
-    ``share`` caches a DataFrame that several branches read; who passes it frees the cache.
+    ``wanted`` holds distinct rows, user_id null for guests. Returns user_id, list_id, song_mid,
+    match_count and score (null unless known).
+    """
+    words, hits, counted = shared_matches(lists, catalog)
+    blocked = blacklist.groupBy("user_id").agg(F.count(F.lit(1)).alias("_b"))
+    wanted = (wanted.join(blocked, "user_id", "left")
+              .withColumn("_b", F.coalesce("_b", F.lit(0))).checkpoint(eager=True))
+    # The longest blacklist bounds every ranking, so that Spark can cut them before the shuffle.
+    depth = (wanted.agg(F.max("_b")).first()[0] or 0) + 1
+
+    def ranking(df: DataFrame, key: str) -> DataFrame:
+        order = Window.partitionBy(key).orderBy(*_match_order())
+        return df.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= depth)
+
+    def first_allowed(asking: DataFrame, ranked: DataFrame, key: str) -> DataFrame:
+        free = (asking.join(ranked, key).where(F.col("_r") <= F.col("_b") + 1)
+                .join(blacklist, ["user_id", "song_mid"], "left_anti"))
+        return first_per_key(free, ["user_id", key], [F.col("_r").asc()]).select(
+            "user_id", key, "song_mid", "match_count", "total_plays", "song_ord")
+
+    asked_words = wanted.join(words, "list_id").select("user_id", "list_id", "known", "keyword")
+    word_users = (wanted.join(words, "list_id").select("user_id", "keyword", "_b").distinct())
+    by_word = first_allowed(word_users, ranking(hits, "keyword"), "keyword").alias("w")
+    from_words = (asked_words.alias("a")
+                  .join(by_word, F.col("a.user_id").eqNullSafe(F.col("w.user_id"))
+                        & (F.col("a.keyword") == F.col("w.keyword")))
+                  .select("a.user_id", "a.list_id", "w.song_mid", "w.match_count", "w.total_plays",
+                          "w.song_ord"))
+    from_lists = first_allowed(wanted, ranking(counted, "list_id"), "list_id")
+    best = first_per_key(from_words.unionByName(from_lists), ["user_id", "list_id"], _match_order())
+    best = (best.alias("m").join(wanted.alias("a"), F.col("a.user_id").eqNullSafe(F.col("m.user_id"))
+                                 & (F.col("a.list_id") == F.col("m.list_id")))
+            .select("m.user_id", "m.list_id", "a.known", "m.song_mid", "m.match_count")
+            .checkpoint(eager=True))
+    by_plays = best.where(~F.coalesce("known", F.lit(False))).select(
+        "user_id", "list_id", "song_mid", "match_count", F.lit(None).cast("double").alias("score"))
+
+    # A known member's songs tied at the best count: the model decides among them.
+    top = best.where("known").select("user_id", "list_id", "match_count")
+    top_words = top.join(words, "list_id")
+    chosen = [F.col("score").desc_nulls_last()] + plays_order()
+
+    def scored(ties: DataFrame, key: str) -> DataFrame:
+        free = ties.join(blacklist, ["user_id", "song_mid"], "left_anti")
+        return first_per_key(score_pairs(free, user_factors, item_factors),
+                             ["user_id", key, "match_count"], chosen)
+
+    word_ties = (top_words.select("user_id", "keyword", "match_count").distinct()
+                 .join(hits, ["keyword", "match_count"]))
+    tied = (top_words.join(scored(word_ties, "keyword"), ["user_id", "keyword", "match_count"])
+            .drop("keyword")
+            .unionByName(scored(top.join(counted, ["list_id", "match_count"]), "list_id")))
+    by_score = first_per_key(tied, ["user_id", "list_id"], chosen).select(by_plays.columns)
+    return by_plays.unionByName(by_score)
+
+
+def recommend(requests: DataFrame, catalog: DataFrame, users: DataFrame, interactions: DataFrame,
+              user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
+    """request_id, user_id, known, song_mid, song, singer, match_count, score for each request row.
 
     ``requests`` holds request_id, user_id (null for a guest) and keywords of search and
     confession requests, one row per request.
@@ -106,47 +160,11 @@ def recommend(requests: DataFrame, catalog: DataFrame, users: DataFrame, interac
 
     lists = distinct_lists(with_kw.select(F.col("kw").alias("keywords")))
     with_kw = with_kw.join(lists, with_kw["kw"] == lists["keywords"]).drop("keywords")
-    matches = list_matches(lists, catalog)
-    requesters = with_kw.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    longest = (requesters.join(blacklist, "user_id").groupBy("user_id").count()
-               .agg(F.max("count").alias("m")).first()["m"]) or 0
-    keep = int(longest) + 1
-
-    # When both the known-member branch and the other branches have requests, the matches
-    # feed both, so they are cached once; each branch then takes a literal top-k per list,
-    # which Spark plans as a partial WindowGroupLimit.
-    n_known = with_kw.where(F.col("known") == F.lit(True)).count()
-    n_other = with_kw.where(F.col("known").isNull() | (F.col("known") == F.lit(False))).count()
-    if n_known and n_other:
-        matches = share(matches)
-    by_list = Window.partitionBy("list_id").orderBy(*_match_order())
-    by_count = Window.partitionBy("list_id").orderBy(F.col("match_count").desc())
-    first_rows = matches.withColumn("_r", F.row_number().over(by_list)).where(F.col("_r") <= keep)
-    tied_rows = matches.withColumn("_r", F.rank().over(by_count)).where(F.col("_r") <= keep)
-
-    guests = with_kw.where(F.col("user_id").isNull())
-    guest_pick = (guests.join(first_rows.where(F.col("_r") == 1), "list_id")
-                  .select("request_id", "song_mid", "match_count",
-                          F.lit(None).cast("double").alias("score")))
-
-    new_members = with_kw.where(F.col("known") == F.lit(False))
-    new_cands = (new_members.join(first_rows, "list_id")
-                 .join(blacklist, ["user_id", "song_mid"], "left_anti"))
-    new_pick = (first_per_key(new_cands, ["request_id"], [F.col("_r").asc()])
-                .select("request_id", "song_mid", "match_count",
-                        F.lit(None).cast("double").alias("score")))
-
-    known_members = with_kw.where(F.col("known") == F.lit(True))
-    known_cands = (known_members.join(tied_rows, "list_id")
-                   .join(blacklist, ["user_id", "song_mid"], "left_anti"))
-    top_count = Window.partitionBy("request_id")
-    best_tied = (known_cands.withColumn("_m", F.max("match_count").over(top_count))
-                 .where(F.col("match_count") == F.col("_m")))
-    scored = score_pairs(best_tied.select("request_id", "user_id", "song_mid", "match_count",
-                                          "total_plays", "song_ord"), user_factors, item_factors)
-    known_pick = (first_per_key(scored, ["request_id"],
-                                [F.col("score").desc_nulls_last()] + plays_order())
-                  .select("request_id", "song_mid", "match_count", "score"))
+    best = best_matches(with_kw.select("user_id", "list_id", "known").distinct(), lists, catalog,
+                        blacklist, user_factors, item_factors)
+    matched = (with_kw.alias("q").join(best.alias("p"), (F.col("q.list_id") == F.col("p.list_id"))
+                                       & F.col("q.user_id").eqNullSafe(F.col("p.user_id")))
+               .select("q.request_id", "p.song_mid", "p.match_count", "p.score"))
 
     top = catalog.orderBy(*plays_order()).select("song_mid").limit(1).collect()
     top_mid = top[0]["song_mid"] if top else None
@@ -170,8 +188,8 @@ def recommend(requests: DataFrame, catalog: DataFrame, users: DataFrame, interac
                            F.when(F.col("song_mid").isNotNull(), F.lit(0)).cast("long")
                            .alias("match_count"), F.lit(None).cast("double").alias("score")))
 
-    picks = (guest_pick.unionByName(new_pick).unionByName(known_pick)
-             .unionByName(guest_default).unionByName(known_default).unionByName(new_default)
+    picks = (matched.unionByName(guest_default).unionByName(known_default)
+             .unionByName(new_default)
              .where(F.col("song_mid").isNotNull()))
     names = catalog.select("song_mid", "song", "singer")
     return (reqs.select("request_id", "user_id", "known")

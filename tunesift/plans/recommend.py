@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import copy
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,24 +33,13 @@ class ServiceContext:
         self.text = TextContext(spark, base, requests=requests)
         self.catalog = catalog_of(self.tables.songs)
         self._keywords = None
-        self._shared: list[DataFrame] = []
 
     def for_requests(self, requests: DataFrame) -> ServiceContext:
         """The same tables, tokenizer and term weights for other requests."""
         other = copy.copy(self)
-        other.text, other._keywords, other._shared = self.text.for_requests(requests), None, []
+        other.text, other._keywords = self.text.for_requests(requests), None
         return other
 
-    def release(self) -> None:
-        """Free what was cached for the results; call it once they are written."""
-        for df in self._shared:
-            df.unpersist()
-        self._shared = []
-
-    def _share(self, df: DataFrame) -> DataFrame:
-        self._shared.append(df.persist(StorageLevel.MEMORY_AND_DISK))
-        return self._shared[-1]
-
     @property
     def keywords(self) -> DataFrame:
         """request_id, user_id, ts, intent, keywords; computed once and checkpointed."""
@@ -65,7 +53,7 @@ class ServiceContext:
     def recommend(self, requests: DataFrame) -> DataFrame:
         t = self.tables
         return rec.recommend(requests, self.catalog, t.users, t.interactions, t.user_factors,
-                             t.item_factors, self._share)
+                             t.item_factors)
 
     def with_keywords(self) -> DataFrame:
         """Answering requests with a non-empty cleaned keyword list."""
