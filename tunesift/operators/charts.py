@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tunesift.config import CHART_GENRES, CHART_SIZE, SONG_LINK_PREFIX
 from tunesift.functions.links import chart_line, song_url
 from tunesift.operators.catalog import first_per_key, plays_order
+from tunesift.operators.ranking import global_rank
 from tunesift.schemas import SONG_ATTRIBUTES
 
 
@@ -65,8 +66,13 @@ def genre_charts(catalog: DataFrame, genres: Sequence[str] = tuple(CHART_GENRES)
 
 def rank_within_genre(catalog: DataFrame) -> DataFrame:
     """Every catalog song numbered within its genre (null genre is a group of its own)."""
-    w = Window.partitionBy("genre").orderBy(*plays_order())
-    return catalog.select("song_mid", "genre", F.row_number().over(w).alias("rank"), "total_plays")
+    # One sort by genre and plays, spread over all tasks; a genre's ranks start at its first row.
+    ranked = global_rank(catalog.select("song_mid", "genre", "total_plays", "song_ord"),
+                         [F.col("genre").asc(), *plays_order()])
+    starts = ranked.groupBy(F.col("genre").alias("_g")).agg(F.min("pos").alias("_start"))
+    return (ranked.join(starts, F.col("genre").eqNullSafe(F.col("_g")))
+            .select("song_mid", "genre", (F.col("pos") - F.col("_start") + 1).cast("int").alias("rank"),
+                    "total_plays"))
 
 
 def most_played(catalog: DataFrame) -> DataFrame:

@@ -68,6 +68,13 @@ def outcomes(feedback: DataFrame, interactions: DataFrame) -> DataFrame:
     return decided.select(cols).unionByName(invalid.select(cols))
 
 
+def retracted(feedback: DataFrame) -> DataFrame:
+    """Valid served events whose next event of the same member and song is a dislike."""
+    pair = Window.partitionBy("user_id", "song_mid").orderBy(*_event_order())
+    return (normalise(feedback).where("valid").withColumn("_next", F.lead("act").over(pair))
+            .where((F.col("act") == "served") & (F.col("_next") == "dislike")).drop("_next"))
+
+
 def number_new_rows(rows: DataFrame, start_after: int, order) -> DataFrame:
     """``rows`` with ``seq`` = start_after + 1, + 2, ... in ``order`` (distributed numbering)."""
     return (global_rank(rows, order, "_n")

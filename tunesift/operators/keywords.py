@@ -88,11 +88,16 @@ def ranked_terms(weights: DataFrame, k: int, key: str = "request_id") -> DataFra
             .select(key, F.transform("_t", lambda s: s["term"]).alias("keywords")))
 
 
-def search_keywords(weights: DataFrame, key: str = "request_id", top: int = SEARCH_TOP_TERMS,
-                    stop: Sequence[str] = SEARCH_STOP_TERMS, keep: int = KEYWORD_COUNT) -> DataFrame:
-    """Top ``top`` terms, then without the stop terms, then the first ``keep``."""
-    return ranked_terms(weights, top, key).select(
-        key, F.slice(drop_terms(F.col("keywords"), stop), 1, keep).alias("keywords"))
+def search_keywords(weights: DataFrame, key: str = "request_id",
+                    top: int = SEARCH_TOP_TERMS) -> DataFrame:
+    """Top ``top`` terms, then without the stop terms, then the first ones left."""
+    return without_stop_terms(ranked_terms(weights, top, key), key)
+
+
+def without_stop_terms(terms: DataFrame, key: str = "request_id",
+                       stop: Sequence[str] = SEARCH_STOP_TERMS, keep: int = KEYWORD_COUNT) -> DataFrame:
+    """The first ``keep`` of each row's ranked terms that are no stop terms."""
+    return terms.select(key, F.slice(drop_terms(F.col("keywords"), stop), 1, keep).alias("keywords"))
 
 
 def choose_answers(completions: DataFrame) -> DataFrame:

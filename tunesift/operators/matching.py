@@ -57,6 +57,7 @@ def keyword_songs(keywords: DataFrame, catalog: DataFrame) -> DataFrame:
     occ = F.regexp_count(F.coalesce("tags", F.lit("")), word_pattern(F.col("keyword")))
     return (probes.join(index, "gram").select("keyword", "song_mid")
             .join(cols, "song_mid")
+            .sortWithinPartitions("keyword")  # each pattern is compiled once per run of rows
             .withColumn("occ", occ.cast("long"))
             .where(F.col("occ") > 0)
             .select("keyword", "song_mid", "occ", "total_plays", "song_ord"))
@@ -151,6 +152,19 @@ def shared_matches(lists: DataFrame, catalog: DataFrame) -> tuple[DataFrame, Dat
             .checkpoint(eager=True))
 
 
+def tied_matches(lists: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(list_id, song_mid, match_count) of the songs tied at each list's highest count."""
+    words, hits, counted = shared_matches(lists, catalog)
+    highest = (words.join(hits.groupBy("keyword").agg(F.max("match_count").alias("match_count")), "keyword")
+               .select("list_id", "match_count")
+               .unionByName(counted.groupBy("list_id").agg(F.max("match_count").alias("match_count")))
+               .groupBy("list_id").agg(F.max("match_count").alias("match_count")))
+    from_words = highest.join(words, "list_id").join(hits, ["keyword", "match_count"])
+    from_lists = highest.join(counted, ["list_id", "match_count"])
+    columns = ["list_id", "song_mid", "match_count"]
+    return from_words.select(columns).unionByName(from_lists.select(columns)).distinct()
+
+
 def songs_matching(catalog: DataFrame, keywords: list[str]) -> DataFrame:
     """Catalog songs whose tags contain any of the given keywords, ignoring case."""
     words = [k for k in keywords if k]

@@ -1,7 +1,7 @@
 """Approximate aggregates: distinct listeners, heavy-hitter songs and play quantiles.
 
-All of them are partially aggregated sketches (HyperLogLog++, Greenwald-Khanna), so each
-task summarises its rows before the shuffle and a hot song costs one sketch, not its rows.
+Listeners and quantiles are sketches (HyperLogLog, Greenwald-Khanna), heavy hitters exact counts.
+Each task summarises its rows before the shuffle, so a hot song costs one summary, not its rows.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tunesift.operators.catalog import catalog
 from tunesift.sources.tables import Tables
 
-# HyperLogLog++ relative standard error asked for; well inside a 2% allowance.
-LISTENER_RSD = 0.01
+# Binary logarithm of the sketch's buckets: a standard error of about 0.6%. Songs with few
+# listeners keep a short list instead of the buckets.
+LISTENER_LG_BUCKETS = 14
 
 # Share of all log rows that makes a song a heavy hitter.
 HEAVY_SHARE = 0.01
@@ -26,7 +27,7 @@ def approx_song_listeners(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct listeners per song."""
     log = Tables(spark, base).interactions.where(F.col("song_mid").isNotNull())
     return log.groupBy("song_mid").agg(
-        F.approx_count_distinct("user_id", LISTENER_RSD).alias("listeners_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", LISTENER_LG_BUCKETS)).alias("listeners_est"))
 
 
 def approx_top_songs(spark: SparkSession, base: str, share: float = HEAVY_SHARE) -> DataFrame:

@@ -65,9 +65,7 @@ def enrich_interactions(spark: SparkSession, base: str) -> DataFrame:
 
 def retract_served(spark: SparkSession, base: str) -> DataFrame:
     """Served events answered by a dislike."""
-    t = Tables(spark, base)
-    return (fb.outcomes(t.feedback, t.interactions).where(F.col("outcome") == "retracted")
-            .select("event_id", "user_id", "song_mid", "ts"))
+    return fb.retracted(Tables(spark, base).feedback).select("event_id", "user_id", "song_mid", "ts")
 
 
 RETRACT_SERVED_SQL = f"""

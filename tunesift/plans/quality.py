@@ -41,12 +41,14 @@ WHERE song_values > 1 OR singer_values > 1 OR album_values > 1 OR year_values >
 
 
 def _missing(source: str, refs: DataFrame, key: str, known: DataFrame) -> DataFrame:
-    flagged = refs.where(F.col(key).isNotNull()).join(
-        known.select(key).distinct().withColumn("_found", F.lit(True)), key, "left")
+    # Counted per key before the join, so a hot key is one row there.
+    counts = refs.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    flagged = counts.join(known.select(key).distinct().withColumn("_found", F.lit(True)), key, "left")
+    lost = F.col("_found").isNull()
     return flagged.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("_found").isNull(), 1)).alias("missing"),
-        F.countDistinct(F.when(F.col("_found").isNull(), F.col(key))).alias("distinct_missing"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(lost, F.col("_n"))), F.lit(0)).alias("missing"),
+        F.count(F.when(lost, 1)).alias("distinct_missing"),
     ).select(F.lit(source).alias("source"), "rows", "missing", "distinct_missing")
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tunesift.functions.matching import clean_keywords
 from tunesift.operators import recommend as rec
 from tunesift.operators.catalog import catalog as catalog_of
-from tunesift.operators.catalog import first_per_key, plays_order
 from tunesift.operators.factors import score_pairs, top_items, valid_rows
-from tunesift.operators.matching import (distinct_lists, list_matches, songs_matching,
-                                         tag_match_counts as count_tags)
+from tunesift.operators.matching import (distinct_lists, keyword_songs, list_matches, songs_matching,
+                                         tied_matches)
+from tunesift.operators.matching import tag_match_counts as count_tags
 from tunesift.plans.text import TextContext
 from tunesift.sources.tables import Tables
 
@@ -68,6 +68,24 @@ class ServiceContext:
         return (reqs.select("request_id", "user_id", "keywords").join(lists, "keywords")
                 .join(found, "list_id").drop("keywords", "list_id"))
 
+    def matched_requests(self) -> DataFrame:
+        """request_id of the requests with a match: one of their keywords occurs in some song."""
+        words = self.with_keywords().select("request_id", F.explode("keywords").alias("keyword"))
+        found = keyword_songs(words.select("keyword").distinct(), self.catalog).select("keyword").distinct()
+        return words.join(found, "keyword", "left_semi").select("request_id").distinct()
+
+    def known_best(self) -> tuple[DataFrame, DataFrame]:
+        """Requests of known members with their list_id and keywords, and the best match of each
+        (user_id, list_id)."""
+        t = self.tables
+        known = rec.known_users(t.user_factors).select("user_id")
+        reqs = self.with_keywords().join(known, "user_id", "left_semi")
+        lists = distinct_lists(reqs)
+        reqs = reqs.select("request_id", "user_id", "keywords").join(lists, "keywords")
+        wanted = reqs.select("user_id", "list_id", F.lit(True).alias("known")).distinct()
+        return reqs, rec.best_matches(wanted, lists, self.catalog, rec.parse_blacklist(t.users),
+                                      t.user_factors, t.item_factors)
+
 
 def recommend_guest(spark: SparkSession, base: str) -> DataFrame:
     """One song per guest search or confession."""
@@ -102,9 +120,7 @@ def keep_best_matches(spark: SparkSession, base: str) -> DataFrame:
     ctx = ServiceContext(spark, base)
     reqs = ctx.with_keywords()
     lists = distinct_lists(reqs)
-    found = list_matches(lists, ctx.catalog)
-    w = Window.partitionBy("list_id").orderBy(F.col("match_count").desc())
-    best = found.withColumn("_r", F.rank().over(w)).where(F.col("_r") == 1)
+    best = tied_matches(lists, ctx.catalog)
     return (reqs.select("request_id", "keywords").join(lists, "keywords").join(best, "list_id")
             .select("request_id", "song_mid", "match_count"))
 
@@ -173,9 +189,16 @@ def score_candidates(spark: SparkSession, base: str) -> DataFrame:
 
 def pick_by_score(spark: SparkSession, base: str) -> DataFrame:
     """The tied best match the model ranks first, per known member's request."""
-    scored = _scored_best(ServiceContext(spark, base))
-    return first_per_key(scored, ["request_id"], [F.col("score").desc_nulls_last()] + plays_order()
-                         ).select("request_id", "song_mid", "score")
+    reqs, best = ServiceContext(spark, base).known_best()
+    return reqs.join(best, ["user_id", "list_id"]).select("request_id", "song_mid", "score")
+
+
+def blocked_top_matches(spark: SparkSession, base: str) -> DataFrame:
+    """The song of every (keyword list, known member) pair that was asked for, as a table that
+    answers repeated requests without matching again."""
+    reqs, best = ServiceContext(spark, base).known_best()
+    lists = reqs.select("list_id", "keywords").dropDuplicates(["list_id"])
+    return best.join(lists, "list_id").select("keywords", "user_id", "song_mid", "match_count", "score")
 
 
 def rank_items_for_users(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
@@ -197,6 +220,19 @@ def member_default_picks(spark: SparkSession, base: str) -> DataFrame:
         "user_id", "song_mid", "score")
 
 
+def member_default_picks_for_requests(spark: SparkSession, base: str) -> DataFrame:
+    """The song of known members who sent requests without keywords, with these requests' ids."""
+    ctx = ServiceContext(spark, base)
+    t = ctx.tables
+    asked = (ctx.answering().where(F.size(clean_keywords(F.col("keywords"))) == 0)
+             .where(F.col("user_id").isNotNull())
+             .groupBy("user_id").agg(F.array_sort(F.collect_set("request_id")).alias("request_ids")))
+    members = rec.known_users(t.user_factors).join(asked, "user_id", "left_semi")
+    picks = rec.member_default_picks(members, ctx.catalog, rec.parse_blacklist(t.users), t.item_factors)
+    return (asked.join(members.select("user_id"), "user_id", "left_semi").join(picks, "user_id", "left")
+            .select("user_id", "request_ids", "song_mid", "score"))
+
+
 def cold_start_picks(spark: SparkSession, base: str) -> DataFrame:
     """Most played song neither heard nor blocked, for every member the model does not know."""
     t = Tables(spark, base)
@@ -210,7 +246,7 @@ def unmatched_requests(spark: SparkSession, base: str) -> DataFrame:
     """Search and confession requests that got no song, with the reason."""
     ctx = ServiceContext(spark, base)
     got = answers(ctx).where(F.col("intent").isin(ANSWERING) & F.col("song_mid").isNull())
-    matched = ctx.matches().select("request_id").distinct().withColumn("_any", F.lit(True))
+    matched = ctx.matched_requests().withColumn("_any", F.lit(True))
     return (got.join(matched, "request_id", "left")
             .select("request_id", "user_id", "intent",
                     F.when(F.size(clean_keywords(F.col("keywords"))) == 0, "exhausted")
@@ -269,7 +305,7 @@ def keyword_hit_rate(spark: SparkSession, base: str) -> DataFrame:
     """Per intent, how often request keywords find any catalog song."""
     ctx = ServiceContext(spark, base)
     reqs = ctx.answering().withColumn("has", F.size(clean_keywords(F.col("keywords"))) > 0)
-    hit = ctx.matches().select("request_id").distinct().withColumn("hit", F.lit(True))
+    hit = ctx.matched_requests().withColumn("hit", F.lit(True))
     return (reqs.join(hit, "request_id", "left").groupBy("intent")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count(F.when(F.col("has"), 1)).alias("with_keywords"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunesift.config import (ANSWER_STOP_TERMS, GRATITUDE_WORDS, GREETING_WORDS, KEYWORD_COUNT,
-                             SEARCH_STOP_TERMS, SEARCH_WORDS)
+                             SEARCH_STOP_TERMS, SEARCH_TOP_TERMS, SEARCH_WORDS)
 from tunesift.functions.text import classify_intent as intent_of
 from tunesift.functions.text import contains_any, drop_terms, is_short
 from tunesift.operators import keywords as kw
@@ -57,8 +57,10 @@ class TextContext:
         """request_id, user_id, ts, intent and keywords (null unless search or confide)."""
         reqs = self.with_intent()
         weights = self.weights()
-        search = kw.search_keywords(weights).withColumnRenamed("keywords", "_search")
-        top5 = kw.ranked_terms(weights, KEYWORD_COUNT)
+        # One ranking serves both: searches drop stop terms from it, confessions take its start.
+        terms = kw.ranked_terms(weights, SEARCH_TOP_TERMS).checkpoint()
+        search = kw.without_stop_terms(terms).withColumnRenamed("keywords", "_search")
+        top5 = terms.withColumn("keywords", F.slice("keywords", 1, KEYWORD_COUNT))
         answers = kw.answer_words(kw.choose_answers(self.tables.completions), self.tokenizer)
         confide = kw.confide_keywords(reqs.where(F.col("intent") == "confide"), answers,
                                       top5).withColumnRenamed("keywords", "_confide")
