@@ -14,6 +14,7 @@ SQL_CASES = [
     (plans.song_feedback_stats, plans.SONG_FEEDBACK_STATS_SQL),
     (plans.register_users, plans.REGISTER_USERS_SQL),
     (plans.write_snapshot, plans.WRITE_SNAPSHOT_SQL),
+    (plans.weekly_chart, plans.WEEKLY_CHART_SQL),
 ]
 
 

@@ -3,7 +3,7 @@ new members and served songs, each written as a new table version."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunesift.operators import feedback as fb
@@ -287,3 +287,38 @@ def log_served(spark: SparkSession, base: str) -> DataFrame:
     log.append(fb.log_rows(rows))
     return rows.select("seq", "request_id", "user_id", "song_mid", "user_name", "song", "singer",
                        "genre", F.col("counts_level").cast("int"))
+
+
+def weekly_chart(spark: SparkSession, base: str, size: int = 10) -> DataFrame:
+    """Per week (from Monday, UTC), the songs whose clicks added most rows to the log, with the
+    rank of the week before and the number of weekly charts so far."""
+    t = Tables(spark, base)
+    counted = fb.outcomes(t.feedback, t.interactions).where(F.col("outcome").isin("kept", "added"))
+    listens = (counted.groupBy(F.date_trunc("week", "ts").alias("week_start"), "song_mid")
+               .agg(F.count(F.lit(1)).alias("listens")))
+    week = Window.partitionBy("week_start").orderBy(F.col("listens").desc(), F.col("song_mid").asc())
+    top = listens.withColumn("_r", F.row_number().over(week)).where(F.col("_r") <= size)
+    charted = (top.join(catalog(t.songs).select("song_mid", "song", "singer"), "song_mid")
+               .withColumn("rank", F.row_number().over(week)))
+    history = Window.partitionBy("song_mid").orderBy("week_start")
+    last_week = F.lag("week_start").over(history) == F.col("week_start") - F.expr("INTERVAL 7 DAYS")
+    return charted.select("week_start", "rank", "song_mid", "song", "singer", "listens",
+                          F.when(last_week, F.lag("rank").over(history)).alias("previous_rank"),
+                          F.row_number().over(history).cast("long").alias("weeks"))
+
+
+WEEKLY_CHART_SQL = f"""
+WITH outcome AS ({APPLY_FEEDBACK_SQL}),
+moments AS (SELECT DISTINCT event_id, ts FROM feedback),
+listens AS (SELECT date_trunc('week', ts) AS week_start, song_mid, count(*) AS listens
+            FROM outcome JOIN moments USING (event_id) WHERE outcome IN ('kept', 'added') GROUP BY ALL),
+top AS (SELECT * FROM listens QUALIFY row_number() OVER (PARTITION BY week_start
+                                                         ORDER BY listens DESC, song_mid) <= 10),
+catalog AS (SELECT song_mid, arg_min(struct_pack(song, singer), song_ord) AS s FROM songs
+            WHERE song_mid IS NOT NULL GROUP BY song_mid),
+chart AS (SELECT week_start, song_mid, s.song AS song, s.singer AS singer, listens,
+                 CAST(row_number() OVER (PARTITION BY week_start ORDER BY listens DESC, song_mid) AS INT) AS rank
+          FROM top JOIN catalog USING (song_mid))
+SELECT c.week_start, c.rank, c.song_mid, c.song, c.singer, c.listens, p.rank AS previous_rank,
+       (SELECT count(*) FROM chart h WHERE h.song_mid = c.song_mid AND h.week_start <= c.week_start) AS weeks
+FROM chart c LEFT JOIN chart p ON p.song_mid = c.song_mid AND p.week_start = c.week_start - INTERVAL 7 DAYS"""
