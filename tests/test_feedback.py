@@ -15,6 +15,9 @@ SQL_CASES = [
     (plans.register_users, plans.REGISTER_USERS_SQL),
     (plans.write_snapshot, plans.WRITE_SNAPSHOT_SQL),
     (plans.weekly_chart, plans.WEEKLY_CHART_SQL),
+    (plans.enrich_interactions, plans.ENRICH_INTERACTIONS_SQL),
+    (plans.apply_likes, plans.APPLY_LIKES_SQL),
+    (plans.daily_refresh, plans.DAILY_REFRESH_SQL),
 ]
 
 
@@ -80,3 +83,19 @@ def test_late_arrival_retracts(spark):
         "event_id long, ts timestamp, user_id long, song_mid string, action string")
     got = {r.event_id: r.outcome for r in fb.outcomes(events, inter).collect()}
     assert got == {1: "retracted", 2: "added", 3: "blacklisted"}
+
+
+def test_served_songs_are_logged_in_order(spark, small):
+    got = plans.log_served(spark, small).toPandas().sort_values("seq")
+    con = duck(small)
+    # The answers have tests of their own; here they only say what was served.
+    con.register("answered", plans.answers(plans.ServiceContext(spark, small))
+                 .select("request_id", "user_id", "song_mid").toPandas())
+    want = con.sql(f"""
+        WITH s AS (SELECT * FROM answered JOIN (SELECT DISTINCT request_id, ts FROM requests) USING (request_id)
+                   WHERE user_id IS NOT NULL AND song_mid IS NOT NULL),
+        a AS ({plans.FIRST_SONG_ATTRIBUTES_SQL})
+        SELECT (SELECT max(seq) FROM interactions) + row_number() OVER (ORDER BY ts, request_id) AS seq, request_id,
+               s.user_id, song_mid, user_name, song, singer, genre, 1 AS counts_level
+        FROM s LEFT JOIN users USING (user_id) LEFT JOIN a USING (song_mid)""").df()
+    assert_same_rows(spark.createDataFrame(got), want)

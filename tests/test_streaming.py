@@ -1,7 +1,7 @@
 import os
 import tempfile
 
-import pytest
+from pyspark.sql import functions as F
 
 from _util import assert_same_rows, duck
 from tunesift.plans import charts, feedback, recommend, streams, text
@@ -11,8 +11,6 @@ from tunesift.streaming import jobs
 
 def _split(spark, base, name, order, parts=4):
     """The table written as several files in order, so a stream reads it in batches."""
-    from pyspark.sql import functions as F
-
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rows = read_table(spark, base, name).orderBy(order)
     n = rows.count()
@@ -69,8 +67,6 @@ def test_stream_feedback_counts_equal_batch(spark, small):
 
 
 def test_request_volume_equals_batch(spark, small):
-    from pyspark.sql import functions as F
-
     flat = _split(spark, small, "requests", "request_id")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     got = jobs.request_volume_stream(spark, flat, out, max_files=1)
@@ -114,8 +110,6 @@ def test_stream_feedback_equals_batch(spark, small):
 
 def test_streams_keep_rows_that_arrive_in_reverse(spark, small):
     """One file a batch, newest first, with a stop between: nothing is too late to count."""
-    from pyspark.sql import functions as F
-
     def streamed(job, name):
         src, add_rest = _restartable(spark, _split(spark, small, name, F.col("ts").desc(), parts=5))
         out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -136,3 +130,15 @@ def test_streams_keep_rows_that_arrive_in_reverse(spark, small):
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before
     want = recommend.answers(recommend.ServiceContext(spark, small))
     assert_same_rows(got.select(sorted(got.columns)), want.select(sorted(want.columns)).toPandas())
+
+
+def test_model_answers_join_in_any_order_and_after_a_stop(spark, small):
+    requests, more_requests = _restartable(spark, _split(spark, small, "requests", "request_id", parts=3))
+    newest_first = _split(spark, small, "completions", F.col("created_at").desc(), parts=3)
+    answers, more_answers = _restartable(spark, newest_first)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs.model_answers_stream(spark, requests, answers, out, max_files=1)
+    more_requests()
+    more_answers()
+    got = jobs.model_answers_stream(spark, requests, answers, out, max_files=1)
+    assert_same_rows(got, duck(small).sql(streams.STREAM_MODEL_ANSWERS_SQL).df())

@@ -16,6 +16,7 @@ def test_intent_and_flags_match_sql(spark, request, which):
     assert_same_rows(text.choose_answers(spark, base), con.sql(text.CHOOSE_ANSWERS_SQL).df())
     assert_same_rows(text.dedupe_requests(spark, base), con.sql(text.DEDUPE_REQUESTS_SQL).df())
     assert_same_rows(text.load_dictionary(spark, base), con.sql(text.LOAD_DICTIONARY_SQL).df())
+    assert_same_rows(text.discover_words(spark, base), con.sql(text.DISCOVER_WORDS_SQL).df())
 
 
 def test_intent_examples(spark):

@@ -14,8 +14,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tunesift.config import FACTOR_RANK
+from tunesift.operators.ranking import global_rank
 
 # Users and items per block of the blocked product: a block pair is one small matrix product.
 BLOCK_SIZE = 2048
@@ -52,6 +54,29 @@ def score_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFra
             .drop("_uf", "_ub", "_if", "_ib"))
 
 
+def _paired_blocks(users: DataFrame, items: DataFrame, block_size: int) -> PandasCogroupedOps:
+    """Users and items hashed into blocks, each block of users paired with each of items."""
+    nu = max(1, math.ceil(users.count() / block_size))
+    ni = max(1, math.ceil(items.count() / block_size))
+    u = (users.withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(nu)).cast("int"))
+         .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(ni - 1)))))
+    it = (items.withColumn("ib", F.pmod(F.xxhash64("song_mid"), F.lit(ni)).cast("int"))
+          .withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(nu - 1)))))
+    return u.groupBy("ub", "ib").cogroup(it.groupBy("ub", "ib"))
+
+
+def _block_scores(users: pd.DataFrame, items: pd.DataFrame) -> np.ndarray:
+    """Scores of every user and item of two blocks, summed in the order that ``score`` uses."""
+    U = np.stack(users["factors"].to_numpy()).astype(float)
+    V = np.stack(items["factors"].to_numpy()).astype(float)
+    S = np.zeros((len(U), len(V)))
+    for d in range(U.shape[1]):
+        S += U[:, d:d + 1] * V[None, :, d]
+    S += users["bias"].to_numpy(float)[:, None]
+    S += items["bias"].to_numpy(float)[None, :]
+    return S
+
+
 def top_items(users: DataFrame, items: DataFrame, tie_cols: Sequence[str],
               tie_ascending: Sequence[bool], k_col: str = "k",
               block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -63,41 +88,20 @@ def top_items(users: DataFrame, items: DataFrame, tie_cols: Sequence[str],
     item block come back; a final window keeps the best k of those. No group holds more
     than one block of each side, whatever the table sizes.
     """
-    n_users = users.count()
-    n_items = items.count()
-    if n_users == 0 or n_items == 0:
-        return users.sparkSession.createDataFrame(
-            [], "user_id long, song_mid string, score double, rank int")
-    nu = max(1, math.ceil(n_users / block_size))
-    ni = max(1, math.ceil(n_items / block_size))
     tie_cols = list(tie_cols)
     extra = [c for c in tie_cols if c != "song_mid"]
-    u = (users.select("user_id", "factors", "bias", F.col(k_col).cast("int").alias("k"))
-         .withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(nu)).cast("int"))
-         .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(ni - 1)))))
-    it = (items.select("song_mid", "factors", "bias", *extra)
-          .withColumn("ib", F.pmod(F.xxhash64("song_mid"), F.lit(ni)).cast("int"))
-          .withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(nu - 1)))))
+    blocks = _paired_blocks(users.select("user_id", "factors", "bias", F.col(k_col).cast("int").alias("k")),
+                            items.select("song_mid", "factors", "bias", *extra), block_size)
     tie_schema = {f.name: f.dataType.simpleString() for f in items.schema.fields}
     out_schema = ", ".join(["user_id long", "song_mid string", "score double"]
                            + [f"{c} {tie_schema[c]}" for c in extra])
     ascending = list(tie_ascending)
 
-    def sequential_scores(U, V, ub, vb):
-        S = np.zeros((U.shape[0], V.shape[0]))
-        for d in range(U.shape[1]):
-            S += U[:, d:d + 1] * V[None, :, d]
-        S += ub[:, None]
-        S += vb[None, :]
-        return S
-
     def block_top(udf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
         if udf.empty or idf.empty:
             return pd.DataFrame({c: [] for c in ["user_id", "song_mid", "score", *extra]})
         idf = idf.sort_values(tie_cols, ascending=ascending, na_position="last", kind="stable")
-        V = np.stack(idf["factors"].to_numpy()).astype(float)
-        U = np.stack(udf["factors"].to_numpy()).astype(float)
-        S = sequential_scores(U, V, udf["bias"].to_numpy(float), idf["bias"].to_numpy(float))
+        S = _block_scores(udf, idf)
         order = np.argsort(-S, axis=1, kind="stable")
         ks = udf["k"].to_numpy()
         rows_u, cols = [], []
@@ -114,8 +118,7 @@ def top_items(users: DataFrame, items: DataFrame, tie_cols: Sequence[str],
             out[c] = idf[c].to_numpy()[ci]
         return out
 
-    partial = (u.groupBy("ub", "ib").cogroup(it.groupBy("ub", "ib"))
-               .applyInPandas(block_top, out_schema))
+    partial = blocks.applyInPandas(block_top, out_schema)
     order_cols = [F.col("score").desc()] + [
         (F.col(c).asc_nulls_last() if a else F.col(c).desc_nulls_last())
         for c, a in zip(tie_cols, ascending)]
@@ -123,3 +126,45 @@ def top_items(users: DataFrame, items: DataFrame, tie_cols: Sequence[str],
     ks = users.select("user_id", F.col(k_col).cast("int").alias("_k"))
     return (partial.withColumn("rank", F.row_number().over(w))
             .join(ks, "user_id").where(F.col("rank") <= F.col("_k")).drop("_k"))
+
+
+def items_ahead(users: DataFrame, items: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """(user_id, ahead): how many items rank before the user's own one.
+
+    ``users``: user_id, factors, bias, ``own_mid`` and its ``own_score``. Items rank by score
+    descending, then song_mid. Each pair of blocks returns one number per user.
+    """
+    def count_ahead(udf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
+        if udf.empty or idf.empty:
+            return pd.DataFrame({"user_id": [], "ahead": []})
+        idf = idf.sort_values("song_mid")
+        S = _block_scores(udf, idf)
+        own = udf["own_score"].to_numpy(float)[:, None]
+        place = np.searchsorted(idf["song_mid"].to_numpy(str), udf["own_mid"].to_numpy(str))
+        earlier = np.arange(S.shape[1])[None, :] < place[:, None]
+        return pd.DataFrame({"user_id": udf["user_id"], "ahead": ((S > own) | ((S == own) & earlier)).sum(axis=1)})
+
+    blocks = _paired_blocks(users.select("user_id", "factors", "bias", "own_mid", "own_score"),
+                            items.select("song_mid", "factors", "bias"), block_size)
+    return (blocks.applyInPandas(count_ahead, "user_id long, ahead long")
+            .groupBy("user_id").agg(F.sum("ahead").alias("ahead")))
+
+
+def similar_items(items: DataFrame, k: int = 10) -> DataFrame:
+    """(song_mid, rank, similar_mid, similarity): each item's k nearest others by cosine.
+
+    Items without a direction (all factors zero) take no part. The search is exact: the blocked
+    product of ``top_items`` over vectors of length one, so only k + 1 rows per item and block
+    leave a task.
+    """
+    length = F.sqrt(dot(F.col("factors"), F.col("factors")))
+    unit = (items.withColumn("_length", length).where("_length > 0")
+            .select("song_mid", F.lit(0.0).alias("bias"),
+                    F.transform("factors", lambda x: x / F.col("_length")).alias("factors")))
+    numbered = global_rank(unit, [F.col("song_mid").asc()], "user_id")
+    near = top_items(numbered.withColumn("k", F.lit(k + 1)), unit, ["song_mid"], [True])
+    others = (near.select("user_id", F.col("song_mid").alias("similar_mid"), F.col("score").alias("similarity"))
+              .join(numbered.select("user_id", "song_mid"), "user_id").where("similar_mid <> song_mid"))
+    order = Window.partitionBy("song_mid").orderBy(F.col("similarity").desc(), "similar_mid")
+    return (others.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("song_mid", "rank", "similar_mid", "similarity"))

@@ -10,6 +10,7 @@ from tunesift.operators import feedback as fb
 from tunesift.operators.catalog import catalog, first_per_key
 from tunesift.operators.charts import chart_page
 from tunesift.operators.ranking import global_rank, max_before
+from tunesift.plans.charts import CHART_PAGE_SQL, FIRST_SONG_ATTRIBUTES_SQL
 from tunesift.plans.recommend import ServiceContext, answers
 from tunesift.schemas import INTERACTIONS, USERS
 from tunesift.session import new_run_dir
@@ -63,6 +64,15 @@ def enrich_interactions(spark: SparkSession, base: str) -> DataFrame:
         F.col("counts_level").cast("int"))
 
 
+ENRICH_INTERACTIONS_SQL = f"""
+WITH {_EVENTS_CTE},
+p AS (SELECT DISTINCT user_id, song_mid FROM v WHERE act IN ('served', 'like')),
+a AS ({FIRST_SONG_ATTRIBUTES_SQL})
+SELECT user_id, song_mid, user_name, song_id, song, singer, singer_id, album, release_year,
+       comment_count, comment_level, genre, song_language, 1 AS counts_level
+FROM p LEFT JOIN users USING (user_id) LEFT JOIN a USING (song_mid)"""
+
+
 def retract_served(spark: SparkSession, base: str) -> DataFrame:
     """Served events answered by a dislike."""
     return fb.retracted(Tables(spark, base).feedback).select("event_id", "user_id", "song_mid", "ts")
@@ -154,6 +164,17 @@ def apply_likes(spark: SparkSession, base: str) -> DataFrame:
                        F.col("counts_level").cast("int"))
 
 
+APPLY_LIKES_SQL = f"""
+WITH {_EVENTS_CTE},
+l AS (SELECT * FROM v WHERE act = 'like' AND NOT EXISTS (
+          SELECT 1 FROM interactions i WHERE i.user_id = v.user_id AND i.song_mid = v.song_mid)
+      QUALIFY row_number() OVER (PARTITION BY user_id, song_mid ORDER BY ts, event_id) = 1),
+a AS ({FIRST_SONG_ATTRIBUTES_SQL})
+SELECT (SELECT coalesce(max(seq), 0) FROM interactions) + row_number() OVER (ORDER BY ts, event_id) AS seq,
+       event_id, user_id, song_mid, user_name, song, 1 AS counts_level
+FROM l LEFT JOIN users USING (user_id) LEFT JOIN a USING (song_mid)"""
+
+
 def add_to_blacklist(spark: SparkSession, base: str) -> DataFrame:
     """Members' blacklists extended with their dislikes, oldest first; written as a version."""
     t = Tables(spark, base)
@@ -183,6 +204,12 @@ def daily_refresh(spark: SparkSession, base: str) -> DataFrame:
     return charts.read()
 
 
+# In the chart page, the log's rows and those of the folded clicks count alike.
+DAILY_REFRESH_SQL = CHART_PAGE_SQL.replace("FROM interactions", f"""FROM (
+    SELECT song_mid FROM interactions UNION ALL
+    SELECT song_mid FROM ({APPLY_FEEDBACK_SQL}) WHERE new_seq IS NOT NULL)""")
+
+
 def late_feedback(spark: SparkSession, base: str, min_seconds: int = 3600) -> DataFrame:
     """Events that arrived after events that happened later, at least ``min_seconds`` late."""
     events = fb.dedupe_events(Tables(spark, base).feedback)

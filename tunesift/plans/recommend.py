@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunesift.functions.matching import clean_keywords
+from tunesift.functions.tags import tag_pieces
 from tunesift.operators import recommend as rec
 from tunesift.operators.catalog import catalog as catalog_of
 from tunesift.operators.factors import score_pairs, top_items, valid_rows
@@ -286,8 +287,7 @@ def tag_match_counts(spark: SparkSession, base: str, keywords: list[str] | None
 def tag_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     """How many catalog songs carry each tag, across the varied delimiters."""
     cat = catalog_of(Tables(spark, base).songs)
-    pieces = F.filter(F.split(F.coalesce("tags", F.lit("")), r"[,，/|\s]", -1), lambda p: p != "")
-    return (cat.select("song_mid", F.explode(pieces).alias("tag"))
+    return (cat.select("song_mid", F.explode(tag_pieces(F.col("tags"))).alias("tag"))
             .groupBy("tag").agg(F.countDistinct("song_mid").alias("songs"),
                                 F.count(F.lit(1)).alias("mentions")))
 

@@ -13,6 +13,7 @@ from tunesift.functions.text import classify_intent as intent_of
 from tunesift.functions.text import contains_any, drop_terms, is_short
 from tunesift.operators import keywords as kw
 from tunesift.operators.catalog import catalog
+from tunesift.operators.new_words import find_new_words
 from tunesift.operators.tokenize import Tokenizer, dictionary_words
 from tunesift.sources.tables import Tables
 
@@ -195,3 +196,26 @@ def confide_keywords(spark: SparkSession, base: str) -> DataFrame:
 def merge_keywords(spark: SparkSession, base: str) -> DataFrame:
     """Distinct union of answer words and the request's own top terms, per confession."""
     return confide_keywords(spark, base).withColumnRenamed("keywords", "merged")
+
+
+def discover_words(spark: SparkSession, base: str) -> DataFrame:
+    """Recurring strings in requests that the dictionary lacks, with the measures an editor needs."""
+    t = Tables(spark, base)
+    return find_new_words(dedupe_requests_df(t.requests), dictionary_words(t.dictionary))
+
+
+DISCOVER_WORDS_SQL = r"""
+WITH r AS (SELECT DISTINCT request_id, text FROM requests),
+runs AS (SELECT unnest(regexp_extract_all(text, '[一-龥]+')) AS run FROM r),
+sized AS (SELECT run, unnest([1, 2, 3, 4]) AS n FROM runs),
+placed AS (SELECT run, n, unnest(range(1, length(run) - n + 2)) AS i FROM sized WHERE n <= length(run)),
+g AS (SELECT run[i:i + n - 1] AS word, n, CASE WHEN i > 1 THEN run[i - 1:i - 1] ELSE '' END AS l,
+             run[i + n:i + n] AS r FROM placed),
+w AS (SELECT word, n, count(*) AS occurrences, ln(2) * least(entropy(l), entropy(r)) AS freedom
+      FROM g GROUP BY word, n),
+p AS (SELECT *, occurrences / sum(occurrences) OVER (PARTITION BY n) AS p FROM w),
+cuts AS (SELECT *, unnest(range(1, n)) AS cut FROM p WHERE n > 1 AND occurrences >= 5),
+d AS (SELECT DISTINCT regexp_split_to_array(trim(line, E' \t\r\n'), '\s+')[1] AS word FROM dictionary)
+SELECT c.word, c.occurrences, min(ln(c.p / (a.p * b.p))) AS cohesion, c.freedom
+FROM cuts c JOIN p a ON a.word = c.word[1:cut] JOIN p b ON b.word = c.word[cut + 1:]
+WHERE c.word NOT IN (SELECT word FROM d) GROUP BY c.word, c.occurrences, c.freedom"""
