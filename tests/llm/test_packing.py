@@ -73,5 +73,19 @@ def test_neighbours_share_rare_terms():
     assert index.neighbours(1, unused, 3)[0] == 4
 
 
+def test_related_texts_meet_from_anywhere(spark):
+    """Made-up texts on 40 subjects, each subject spread evenly over the input."""
+    rng = np.random.default_rng(1)
+    subjects = ["".join(rng.choice(list("bcdfgklmnprstvz"), 6)) for _ in range(40)]
+    common = ["the", "and", "with", "from", "this", "that"]
+    texts = [" ".join([*rng.choice(common, 12), *[subjects[i % 40]] * 4]) for i in range(800)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    sequences = {}
+    for r in pack_documents(docs, RANKS, window=128, shard_documents=40).collect():
+        sequences.setdefault(r["sequence_id"], []).append(r["doc_id"] % 40)
+    pairs = [a == b for own in sequences.values() for a, b in zip(own, own[1:])]
+    assert np.mean(pairs) > 0.6
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), RANKS).count() == 0

@@ -1,14 +1,18 @@
 """Packing documents into training sequences next to lexically similar ones.
 
-Each task holds an inverted index of its next few thousand documents, one shard. A text longer
+Document frequencies of all subwords are counted over the whole input. Documents are then sorted over
+all tasks by their most telling subwords, those of the highest BM25 weight, so that related texts meet
+wherever they lay before. Among many with the same telling subwords the row number decides, so a large
+source or a group of copies is spread over as many tasks as it needs.
+
+A task holds an inverted index of its next few thousand documents, one shard. A text longer
 than a sequence first gives off full sequences of its own. What is left of it is a fragment;
 the next fragment that is still unused opens a sequence, BM25 over its most telling subwords
-ranks the other unused fragments of the shard, and they fill the sequence in that order. The last one is cut
-where the sequence is full and its rest stays in the index. So every sequence is full but the
+ranks the other unused fragments of the shard, and they fill the sequence in that order. The last one is cut where the sequence is full and its rest stays in the index. So every sequence is full but the
 last one of a task, which is padded.
 
-Nothing is shuffled: shards are cut from the input as it lies, so copies or a large source never
-meet in one task, and memory is bounded by a shard or by the longest text.
+Memory is bounded by a shard or by the longest text. Related texts whose telling subwords differ can
+still lie in different shards.
 
 Nulls: a null or empty text is only its end id. Null and repeated doc_ids are kept; each
 row is packed on its own. An empty table gives no sequences.
@@ -21,47 +25,57 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tunesift.llm.batches import schema_with, slices
+from tunesift.llm.batches import flat, ragged, schema_with, slices
 from tunesift.llm.subwords import encode, read_ranks
 
 K1, B = 1.2, 0.75
 QUERY_TERMS = 16
+#: Documents are sorted by so many of their subwords.
+SORT_TERMS = 3
+
+
+def count_terms(ids: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, term, how often) for the distinct ids of each run from ``start`` to ``stop``, sorted."""
+    size = stop - start
+    width = int(ids.max(initial=0)) + 1
+    key, seen = np.unique(np.repeat(np.arange(len(size)), size) * width + ids[ragged(start, size)], return_counts=True)
+    return key // width, key % width, seen
+
+
+def rarity_of(texts: np.ndarray, rows: int) -> np.ndarray:
+    """BM25's weight of terms that ``texts`` of ``rows`` documents hold."""
+    return np.log1p((rows - texts + 0.5) / (texts + 0.5))
+
+
+def bm25(rarity: np.ndarray, seen: np.ndarray, relative_size: np.ndarray) -> np.ndarray:
+    return rarity * seen * (K1 + 1) / (seen + K1 * (1 - B + B * relative_size))
 
 
 class FragmentIndex:
-    """BM25 over fragments: postings by subword and the terms of each fragment."""
+    """BM25 over fragments: postings by subword and the terms of each fragment.
+
+    ``rarity`` holds the weight of every subword; without it the fragments themselves are counted.
+    """
 
-    def __init__(self, ids: np.ndarray, start: np.ndarray, stop: np.ndarray):
+    def __init__(self, ids: np.ndarray, start: np.ndarray, stop: np.ndarray, rarity: np.ndarray | None = None):
         size = stop - start
-        inside = np.zeros(len(ids) + 1, np.int64)
-        np.add.at(inside, start, 1)
-        np.add.at(inside, stop, -1)
-        inside = np.cumsum(inside[:-1]) > 0
-        width = int(ids.max(initial=0)) + 1
-        key, seen = np.unique(np.repeat(np.arange(len(size)), size) * width + ids[inside], return_counts=True)
         self.rows = len(size)
-        row, self.term = key // width, key % width
-        texts = np.bincount(self.term, minlength=width)
-        rarity = np.log1p((self.rows - texts + 0.5) / (texts + 0.5))
-        damp = K1 * (1 - B + B * size / max(1.0, size.mean()))[row]
-        weight = rarity[self.term] * seen * (K1 + 1) / (seen + damp)
+        row, self.term, seen = count_terms(ids, start, stop)
+        texts = np.bincount(self.term, minlength=int(ids.max(initial=0)) + 1)
+        rarity = rarity_of(texts, self.rows) if rarity is None else rarity
+        weight = bm25(rarity[self.term], seen, size[row] / max(1.0, size.mean() if self.rows else 0))
         self.bounds = np.searchsorted(row, np.arange(self.rows + 1))
-        self.telling = np.where(texts > 1, rarity, -1.0)[self.term]
+        self.telling = np.where(texts[self.term] > 1, rarity[self.term], -1.0)
         by_term = np.argsort(self.term, kind="stable")
         self.posting, self.weight = row[by_term], weight[by_term]
         self.of_term = np.append(0, np.cumsum(texts))
 
-    def neighbours(self, seed: int, unused: np.ndarray, most: int) -> np.ndarray:
-        """The ``most`` best unused fragments that share telling subwords with the seed."""
-        own = slice(self.bounds[seed], self.bounds[seed + 1])
-        terms, telling = self.term[own], self.telling[own]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-telling, QUERY_TERMS)[:QUERY_TERMS]]
+    def _best(self, terms: np.ndarray, unused: np.ndarray, most: int) -> np.ndarray:
         runs = [slice(self.of_term[t], self.of_term[t + 1]) for t in terms.tolist()]
-        if not runs:
-            return np.zeros(0, np.int64)
         score = np.bincount(np.concatenate([self.posting[r] for r in runs]),
                             np.concatenate([self.weight[r] for r in runs]), self.rows) * unused
         if most < len(score):
@@ -71,11 +85,22 @@ class FragmentIndex:
         best = best[score[best] > 0]
         return best[np.lexsort((best, -score[best]))]
 
+    def _shared_terms(self, seed: int) -> np.ndarray:
+        own = slice(self.bounds[seed], self.bounds[seed + 1])
+        order = np.argsort(-self.telling[own], kind="stable")
+        return self.term[own][order[self.telling[own][order] >= 0]]
+
+    def neighbours(self, seed: int, unused: np.ndarray, most: int) -> np.ndarray:
+        """The ``most`` best unused fragments that share telling subwords with the seed."""
+        terms = self._shared_terms(seed)[:QUERY_TERMS]
+        return self._best(terms, unused, most) if len(terms) else np.zeros(0, np.int64)
+
 
 class Packer:
     """Fills sequences over the shards of one task; the open one passes on to the next shard."""
 
-    def __init__(self, window: int, first_sequence: int):
+    def __init__(self, window: int, first_sequence: int, rarity: np.ndarray | None = None):
+        self.rarity = rarity
         self.window, self.current, self.used, self.next = window, first_sequence, 0, first_sequence + 1
 
     def pack(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -89,7 +114,7 @@ class Packer:
         self.next += len(row)
         documents = np.flatnonzero(size % self.window)
         start, stop = bounds[documents] + full[documents] * self.window, bounds[documents + 1]
-        pieces = self._fill(FragmentIndex(ids, start, stop), (start - bounds[documents]).tolist(),
+        pieces = self._fill(FragmentIndex(ids, start, stop, self.rarity), (start - bounds[documents]).tolist(),
                             (stop - start).tolist())
         found = np.array(pieces, np.int64).reshape(-1, 5).T
         found[0] = documents[found[0]]
@@ -120,6 +145,76 @@ class Packer:
         return pieces
 
 
+def _read_ids(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts one after another, and where each text begins."""
+    data, offsets = flat(column)
+    width = np.dtype(kind).itemsize
+    return data.view(kind), offsets // width
+
+
+def _encoded(docs: DataFrame, ranks: Broadcast, end: int, kind: str) -> DataFrame:
+    """(doc_id, row, ids) with a number of its own for each row."""
+
+    def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_row = TaskContext.get().partitionId() << 40
+        for batch in slices(batches, max_bytes=8 << 20):
+            ids, bounds = encode(batch.column("text"), ranks.value, end)
+            data, at = ids.astype(kind).tobytes(), (bounds * np.dtype(kind).itemsize).tolist()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(next_row + np.arange(batch.num_rows)),
+                 pa.array([data[a:b] for a, b in zip(at, at[1:])], pa.binary())], ["doc_id", "row", "ids"])
+            next_row += batch.num_rows
+
+    return docs.mapInArrow(encode_texts, schema_with(docs.select("doc_id"), row="long", ids="binary"))
+
+
+def _rarity(encoded: DataFrame, size: int, end: int, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """BM25's weight of each of ``size`` subwords over all documents, and whether two or more hold it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in slices(batches, "ids"):
+            ids, bounds = _read_ids(batch.column("ids"), kind)
+            total += np.bincount(count_terms(ids, bounds[:-1], bounds[1:])[1], minlength=size)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["term", "n"])
+
+    sums = (encoded.select("ids").mapInArrow(count, "term long, n long")
+            .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
+    texts = np.zeros(size, np.int64)
+    texts[sums["term"].to_numpy()] = sums["n"].to_numpy()
+    return rarity_of(texts, texts[end]), texts > 1  # every document holds the end id
+
+
+def most_telling(ids: np.ndarray, bounds: np.ndarray, rarity: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """The ``SORT_TERMS`` shared subwords of the highest weight of each text [SORT_TERMS, texts], -1 for none."""
+    row, term, seen = count_terms(ids, bounds[:-1], bounds[1:] - 1)
+    weight = np.where(shared[term], bm25(rarity[term], seen, np.ones(len(row))), 0.0)
+    row, term, weight = row[weight > 0], term[weight > 0], weight[weight > 0]
+    found = np.full((SORT_TERMS, len(bounds) - 1), -1)
+    first = np.flatnonzero(np.diff(row, prepend=-1))
+    length = np.diff(np.append(first, len(row)))
+    for best in found if len(row) else ():
+        top = np.repeat(np.maximum.reduceat(weight, first), length)
+        at = np.flatnonzero((weight == top) & (top > 0))[::-1]
+        best[row[at]] = term[at]
+        weight[term == best[row]] = 0
+    return found
+
+
+def _related_together(encoded: DataFrame, rarity: Broadcast, kind: str) -> DataFrame:
+    """The same rows, sorted over all partitions by their most telling subwords."""
+    keys = [f"telling_{i}" for i in range(SORT_TERMS)]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "ids"):
+            found = most_telling(*_read_ids(batch.column("ids"), kind), *rarity.value)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found)], [*batch.schema.names, *keys])
+
+    keyed = encoded.mapInArrow(find, schema_with(encoded, **dict.fromkeys(keys, "long")))
+    return keyed.repartitionByRange(*keys, "row").sortWithinPartitions(*keys, "row").select("doc_id", "ids")
+
+
 def pack_documents(docs: DataFrame, vocabulary: str, window: int = 1024, end: int = 0,
                    shard_documents: int = 4096) -> DataFrame:
     """One row for each piece of a document: (doc_id, start, length, ids, doc_tokens, sequence_id, offset).
@@ -127,22 +222,26 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = 1024, end: in
     ``ids`` are the piece's subword ids as little-endian unsigned 32-bit integers; ``end`` is put
     after each text. ``vocabulary`` is a file of byte-level ranks.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(docs.sparkSession, vocabulary))
-    docs = docs.select("doc_id", "text")
+    context = docs.sparkSession.sparkContext
+    ranks = read_ranks(docs.sparkSession, vocabulary)
+    size = 1 + max(end, *(int(line.split()[1]) for line in ranks.splitlines()))
+    kind = "<u2" if size <= 1 << 16 else "<u4"
+    encoded = _encoded(docs.select("doc_id", "text"), context.broadcast(ranks), end, kind).checkpoint()
+    rarity = context.broadcast(_rarity(encoded, size, end, kind))
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(window, TaskContext.get().partitionId() << 40)
-        for batch in slices(batches, max_bytes=8 << 20, max_rows=shard_documents):
-            ids, bounds = encode(batch.column("text"), ranks.value, end)
+        packer = Packer(window, TaskContext.get().partitionId() << 40, rarity.value[0])
+        for batch in slices(batches, "ids", max_rows=shard_documents):
+            ids, bounds = _read_ids(batch.column("ids"), kind)
             row, start, length, sequence, offset = packer.pack(ids, bounds)
-            data, first = ids.tobytes(), 4 * (bounds[row] + start)
+            data, first = ids.astype("<u4").tobytes(), 4 * (bounds[row] + start)
             pieces = [data[a:b] for a, b in zip(first.tolist(), (first + 4 * length).tolist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(length),
                  pa.array(pieces, pa.binary()), pa.array(np.diff(bounds)[row]), pa.array(sequence),
                  pa.array(offset)], names)
 
-    return docs.mapInArrow(pack, schema_with(
+    return _related_together(encoded, rarity, kind).mapInArrow(pack, schema_with(
         docs.select("doc_id"), start="long", length="long", ids="binary", doc_tokens="long",
         sequence_id="long", offset="long"))
