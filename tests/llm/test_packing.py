@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tunesift.llm.packing import FragmentIndex, pack_documents
+from tunesift.llm.packing import FragmentIndex, Packer, pack_documents
 from tunesift.llm.subwords import encode
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -87,5 +87,17 @@ def test_related_texts_meet_from_anywhere(spark):
     assert np.mean(pairs) > 0.6
 
 
+def test_sequence_takes_all_related_fragments_first():
+    # 30 short fragments share a rare term with the first one, 10 more only its commonest; the rest share none
+    own = list(range(100, 120))
+    texts = [[*own, 7, 8]] + [t for i in range(30) for t in ([200 + i], [own[i % 20], 300 + i])]
+    texts += [[8, 400 + i] for i in range(10)]
+    ids = np.concatenate([[*t, 0] for t in texts])
+    bounds = np.append(0, np.cumsum([len(t) + 1 for t in texts]))
+    row, _, _, sequence, offset = Packer(143, 0).pack(ids, bounds)
+    first = row[sequence == 0][np.argsort(offset[sequence == 0])]
+    assert set(first) == {0, *range(2, 61, 2), *range(61, 71)}
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), RANKS).count() == 0

@@ -7,8 +7,10 @@ source or a group of copies is spread over as many tasks as it needs.
 
 A task holds an inverted index of its next few thousand documents, one shard. A text longer
 than a sequence first gives off full sequences of its own. What is left of it is a fragment;
-the next fragment that is still unused opens a sequence, BM25 over its most telling subwords
-ranks the other unused fragments of the shard, and they fill the sequence in that order. The last one is cut where the sequence is full and its rest stays in the index. So every sequence is full but the
+the next fragment that is still unused opens a sequence, BM25 ranks the other unused fragments of the
+shard, by the most telling subwords of the first one and then by the rest of them, and they fill the
+sequence in that order. Only when none shares a subword with it does the next fragment follow. The last
+one is cut where the sequence is full and its rest stays in the index. So every sequence is full but the
 last one of a task, which is padded.
 
 Memory is bounded by a shard or by the longest text. Related texts whose telling subwords differ can
@@ -74,6 +76,12 @@ class FragmentIndex:
         self.posting, self.weight = row[by_term], weight[by_term]
         self.of_term = np.append(0, np.cumsum(texts))
 
+    def forget_used(self, unused: np.ndarray) -> None:
+        """Drop the postings of used fragments, so that later searches are short."""
+        keep = unused[self.posting] > 0
+        self.of_term = np.append(0, np.cumsum(keep))[self.of_term]
+        self.posting, self.weight = self.posting[keep], self.weight[keep]
+
     def _best(self, terms: np.ndarray, unused: np.ndarray, most: int) -> np.ndarray:
         runs = [slice(self.of_term[t], self.of_term[t + 1]) for t in terms.tolist()]
         score = np.bincount(np.concatenate([self.posting[r] for r in runs]),
@@ -95,6 +103,20 @@ class FragmentIndex:
         terms = self._shared_terms(seed)[:QUERY_TERMS]
         return self._best(terms, unused, most) if len(terms) else np.zeros(0, np.int64)
 
+    def related(self, seed: int, unused: np.ndarray) -> Iterator[int]:
+        """All unused fragments that share a subword with the seed, by its most telling ones first.
+
+        The caller marks in ``unused`` what it took before it asks for the next.
+        """
+        terms, most = self._shared_terms(seed), 12
+        while len(terms):
+            found = self._best(terms[:QUERY_TERMS], unused, most)
+            yield from found.tolist()
+            if len(found) < most:
+                terms = terms[QUERY_TERMS:]
+            else:
+                most *= 2
+
 
 class Packer:
     """Fills sequences over the shards of one task; the open one passes on to the next shard."""
@@ -114,7 +136,8 @@ class Packer:
         self.next += len(row)
         documents = np.flatnonzero(size % self.window)
         start, stop = bounds[documents] + full[documents] * self.window, bounds[documents + 1]
-        pieces = self._fill(FragmentIndex(ids, start, stop, self.rarity), (start - bounds[documents]).tolist(),
+        # the end id is in every fragment and relates none
+        pieces = self._fill(FragmentIndex(ids, start, stop - 1, self.rarity), (start - bounds[documents]).tolist(),
                             (stop - start).tolist())
         found = np.array(pieces, np.int64).reshape(-1, 5).T
         found[0] = documents[found[0]]
@@ -122,6 +145,7 @@ class Packer:
 
     def _fill(self, index: FragmentIndex, at: list[int], left: list[int]) -> list[tuple[int, ...]]:
         pieces, unused = [], np.ones(len(left))
+        indexed = len(left)
 
         def take(fragment: int) -> None:
             if self.used == self.window:
@@ -138,7 +162,10 @@ class Packer:
                 take(seed)
                 if left[seed] or self.used == self.window:
                     continue
-                for other in index.neighbours(seed, unused, 12).tolist():
+                if 2 * np.count_nonzero(unused) < indexed:
+                    index.forget_used(unused)
+                    indexed = np.count_nonzero(unused)
+                for other in index.related(seed, unused):
                     take(other)
                     if self.used == self.window:
                         break
