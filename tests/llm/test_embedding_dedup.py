@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tunesift.llm.embedding_dedup import link_embeddings
+from tunesift.llm.embedding_dedup import Shard, link_embeddings
 from tunesift.llm.small_world import SmallWorld
 
 
@@ -47,6 +47,25 @@ def test_links_and_components_equal_brute_force(spark):
     assert [got[i]["component_id"] for i in range(2006, 2011)] == [2006, 2006, 2008, 2008, 899]
 
 
+def test_large_group_does_not_hide_missed_links():
+    """Made-up vectors: 300 copies and 60 pairs, in a graph whose narrow beams miss the pairs."""
+    rng = np.random.default_rng(3)
+    pairs = np.repeat(rng.normal(size=(60, 32)), 2, axis=0) + rng.normal(size=(120, 32)) * 0.1
+    vectors = np.concatenate([np.repeat(rng.normal(size=(1, 32)), 300, axis=0), pairs])
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    shard = Shard(np.arange(420), vectors, 0.9)
+    search = shard.graph.search
+
+    def narrow_beams_miss(queries, width):
+        found, near = search(queries, width)
+        lost = (near < 0.9999) & (width < 64)
+        return np.where(lost, -1, found), np.where(lost, -2, near)
+
+    shard.graph.search = narrow_beams_miss
+    count, _ = shard.links(np.arange(420), vectors)
+    assert count.tolist() == [299] * 300 + [1] * 120
+
+
 def test_empty_and_repeated_ids(spark):
     schema = "vec_id long, embedding array<float>"
     assert link_embeddings(spark.createDataFrame([], schema)).count() == 0

@@ -2,9 +2,9 @@
 
 Vectors are spread over shards at random. The task of a shard builds a graph of its vectors, then all
 vectors pass by as queries in blocks. A beam that comes back full of links may have
-missed some, so it is searched again twice as wide. In every block the links of some queries are
-counted by a full comparison; while the graph has found less than the wanted recall, the whole block is
-searched again with a wider beam. Beyond the widest beam the queries concerned are compared with
+missed some, so it is searched again twice as wide. In every block the links of some queries that the
+graph answered are counted by a full comparison. While it has found less than the wanted share of a query's links,
+on average over these queries, the whole block is searched again with a wider beam. Beyond the widest beam the queries concerned are compared with
 the whole shard, which is exact. Cosines near the limit are computed in double precision.
 
 A task returns the count of links for each query and a spanning set of links, never all pairs, so a large
@@ -48,8 +48,8 @@ class Shard:
             found.append(np.stack([query + i, vector]))
         return tuple(np.concatenate(found, axis=1))
 
-    def _searched(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The same by the graph, with wider beams for queries that fill theirs."""
+    def _searched(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same by the graph, with wider beams for queries that fill theirs; and which queries it answered."""
         left, beam, found = np.arange(len(queries)), self.beam, [np.zeros((2, 0), np.int64)]
         while len(left) and beam <= min(WIDEST_BEAM, len(self.rows) - 1):
             vector, near = self.graph.search(queries[left], beam)
@@ -59,23 +59,30 @@ class Shard:
             found.append(np.stack([left[query], vector[query, column]]))
             left, beam = left[~done], 2 * beam
         query, vector = self._compared(queries[left])
-        return tuple(np.concatenate([*found, np.stack([left[query], vector])], axis=1))
+        query, vector = np.concatenate([*found, np.stack([left[query], vector])], axis=1)
+        return query, vector, np.delete(np.arange(len(queries)), left)
+
+    def _recall(self, rows: np.ndarray, queries: np.ndarray, count: np.ndarray, answered: np.ndarray) -> float:
+        """Mean share of their links that some of the queries ``answered`` by the graph have found."""
+        # half of those audited have links, so that there is something to miss
+        audited = np.unique(np.append(answered[count[answered] > 0][:AUDITED // 2],
+                                      answered[::max(1, 2 * len(answered) // AUDITED)]))
+        query, vector = self._compared(queries[audited])
+        true = np.bincount(query[self.rows[vector] != rows[audited][query]], minlength=len(audited))
+        linked = true > 0
+        return float(np.minimum(1, count[audited][linked] / true[linked]).mean()) if linked.any() else 1.0
 
     def links(self, rows: np.ndarray, exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each query the number of its links here, and one linked row (-1 for none)."""
         queries = exact.astype(np.float32)
         while True:
-            query, vector = self._searched(queries)
+            query, vector, answered = self._searched(queries)
+            keep = self.rows[vector] != rows[query]
+            query, vector = query[keep], vector[keep]
             count = np.bincount(query, minlength=len(rows))
-            # half of those audited have links, so that there is something to miss
-            audited = np.unique(np.append(np.flatnonzero(count)[:AUDITED // 2], np.arange(len(rows))[::max(
-                1, 2 * len(rows) // AUDITED)]))
-            true = len(self._compared(queries[audited])[0])
-            if self.beam > WIDEST_BEAM or count[audited].sum() >= RECALL * true:
+            if self.beam > WIDEST_BEAM or self._recall(rows, queries, count, answered) >= RECALL:
                 break
             self.beam *= 2
-        keep = self.rows[vector] != rows[query]
-        query, vector = query[keep], vector[keep]
         sure = np.zeros(len(query), bool)
         for i in range(0, len(query), 1 << 16):
             part = slice(i, i + (1 << 16))
