@@ -1,5 +1,6 @@
 """Lattice likelihoods against sums over all segmentations, and token sums against plain counts."""
 
+import base64
 import math
 import os
 import re
@@ -37,6 +38,25 @@ def test_recursion_sums_all_segmentations():
     assert counts[-1] == 1 and counts[at] == pytest.approx(score[b"ab"] / whole)
 
 
+def test_long_subwords_count():
+    known = dict.fromkeys(bytes([b]) for b in range(256))
+    for line in RANKS.splitlines():
+        word = base64.b64decode(line.split()[0]).removeprefix(b" ")
+        if word and word == word.lower():
+            known.setdefault(word)
+    share = 1 / np.arange(10, 10 + len(known))
+    score = dict(zip(known, share / share.sum() * 0.75))
+    words = ["molecule", "momentum", "xmolecules", "international", "привет", "--------", "moleculf"]
+    assert b"molecule" in known and b"momentum" in known
+    model = Subwords.from_ranks(RANKS)
+    assert len(model.scores) == len(known) + 1
+    want = [math.log(_all_segmentations(w.encode(), score) / 3) for w in words]
+    assert model.likelihood(pa.array(words)) == pytest.approx(want)
+    counts = model.expected(pa.array(["molecule"]))
+    at = len(model.keys) + model.longer.index(b"molecule")
+    assert counts[at] == pytest.approx(score[b"molecule"] / _all_segmentations(b"molecule", score))
+
+
 def test_very_long_word():
     assert np.isfinite(Subwords.from_ranks(RANKS).likelihood(pa.array(["ab" * 5000])))[0]
 

@@ -18,6 +18,7 @@ Without training texts the vocabulary's own scores are all there is.
 from __future__ import annotations
 
 import base64
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,42 +30,68 @@ from pyspark.sql import functions as F
 
 from tunesift.llm.batches import NOT_SPACE, flat, row_of, slices, split_words
 
-#: Longest subword in bytes: with its length it fits 64 bits.
-LONGEST = 7
+#: Subwords of up to so many bytes fit 64 bits with their length; longer ones are looked up by their bytes.
+KEY_BYTES = 7
 #: Words with this share of the training tokens or more go to every task.
 FREQUENT = 5e-7
 
 
 class Subwords:
-    """Subwords as sorted 64-bit keys with natural-log scores; the last score is the end of a word."""
+    """Subwords with natural-log scores.
 
-    def __init__(self, keys: np.ndarray, scores: np.ndarray):
-        self.keys, self.scores = keys, scores
+    Scores are those of the short subwords, in the order of their sorted 64-bit ``keys``, of the ``longer``
+    ones, which are sorted by length and bytes, and of the end of a word.
+    """
+
+    def __init__(self, keys: np.ndarray, longer: list[bytes], scores: np.ndarray):
+        self.keys, self.longer, self.scores = keys, longer, scores
+        self.prefixes = np.unique(np.array([_key(w[:KEY_BYTES]) for w in longer], np.uint64))
+        self.by_size, at = {}, len(keys)
+        for size, words in itertools.groupby(longer, len):
+            own = np.array(list(words), f"S{size}")
+            self.by_size[size] = own, at
+            at += len(own)
 
     @classmethod
     def from_ranks(cls, ranks: bytes) -> Subwords:
-        """All short lower-case subwords; the k-th of them is scored as in a text of Zipf's law."""
+        """All lower-case subwords; the k-th of them is scored as in a text of Zipf's law."""
         known: dict[bytes, None] = {bytes([b]): None for b in range(256)}
         for line in ranks.splitlines():
             word = base64.b64decode(line.split()[0]).removeprefix(b" ")
-            if 0 < len(word) <= LONGEST and word == word.lower():
+            if word and word == word.lower():
                 known.setdefault(word)
-        keys = np.array([int.from_bytes(w, "little") | len(w) << 56 for w in known], np.uint64)
-        share = np.append(1 / np.arange(10, 10 + len(keys)), 0.0)
-        share[-1] = share.sum() / 3
-        order = np.argsort(keys)
-        return cls(keys[order], np.log(share / share.sum())[np.append(order, len(keys))])
+        share = 1 / np.arange(10, 10 + len(known))
+        scores = dict(zip(known, np.log(share / share.sum() * 0.75)))
+        short = sorted((w for w in known if len(w) <= KEY_BYTES), key=_key)
+        longer = sorted((w for w in known if len(w) > KEY_BYTES), key=lambda w: (len(w), w))
+        return cls(np.array([_key(w) for w in short], np.uint64), longer,
+                   np.array([*(scores[w] for w in short + longer), np.log(0.25)]))
 
     def refitted(self, counts: np.ndarray) -> Subwords:
         share = counts + 0.01
-        return Subwords(self.keys, np.log(share / share.sum()))
+        return Subwords(self.keys, self.longer, np.log(share / share.sum()))
+
+    def _longer_arcs(self, letters: np.ndarray, start: int, key: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """(size, subword or -1) for the longer subwords that begin at ``start``, where ``key`` is read."""
+        at = np.minimum(np.searchsorted(self.prefixes, key), len(self.prefixes) - 1)
+        rows = np.flatnonzero(self.prefixes[at] == key)
+        for size, (words, first) in self.by_size.items() if len(rows) else ():
+            if start + size > letters.shape[1]:
+                break
+            own = np.ascontiguousarray(letters[rows, start:start + size]).view(f"S{size}").ravel()
+            place = np.minimum(np.searchsorted(words, own), len(words) - 1)
+            same = words[place] == own
+            if same.any():
+                slot = np.full(len(letters), -1)
+                slot[rows[same]] = first + place[same]
+                yield size, slot
 
     def _arcs(self, letters: np.ndarray) -> list[list[tuple[int, np.ndarray, np.ndarray]]]:
         """For each end in words of one length: (start, subword or -1, score or -inf)."""
         arcs: list[list[tuple[int, np.ndarray, np.ndarray]]] = [[] for _ in range(letters.shape[1] + 1)]
         for start in range(letters.shape[1]):
             key = np.zeros(len(letters), np.uint64)
-            for size in range(1, min(LONGEST, letters.shape[1] - start) + 1):
+            for size in range(1, min(KEY_BYTES, letters.shape[1] - start) + 1):
                 key = key | letters[:, start + size - 1].astype(np.uint64) << np.uint64(8 * (size - 1))
                 whole = key | np.uint64(size << 56)
                 slot = np.minimum(np.searchsorted(self.keys, whole), len(self.keys) - 1)
@@ -72,6 +99,9 @@ class Subwords:
                 if found.any():
                     arcs[start + size].append((start, np.where(found, slot, -1),
                                                np.where(found, self.scores[slot], -np.inf)))
+            if start + KEY_BYTES < letters.shape[1] and self.longer:
+                for size, slot in self._longer_arcs(letters, start, whole):
+                    arcs[start + size].append((start, slot, np.where(slot >= 0, self.scores[slot], -np.inf)))
         return arcs
 
     def _forward(self, arcs: list, rows: int) -> list[np.ndarray]:
@@ -110,6 +140,10 @@ class Subwords:
         return counts
 
 
+def _key(word: bytes) -> int:
+    return int.from_bytes(word, "little") | len(word) << 56
+
+
 def _by_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Words of one length at a time, as a matrix of bytes."""
     data, offsets = flat(words)
