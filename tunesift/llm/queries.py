@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunesift.llm.alignment import align_vocabularies
 from tunesift.llm.chat_format import format_chats, formatted, gather_messages, loss_text, read_turns
 from tunesift.llm.decontamination import find_benchmark_passages
 from tunesift.llm.embedding_dedup import link_embeddings
@@ -134,3 +135,11 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_texts(docs, read_ranks(spark, vocabulary_path()))
     return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Which tokens of a byte-level and a sentencepiece vocabulary stand for the same bytes of each document."""
+    models = os.environ["TOKENIZER_DIR"]
+    aligned = align_vocabularies(table(spark, folder, "documents"), f"{models}/byte_bpe_50k.json",
+                                 f"{models}/piece_bpe_32k.model", digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
