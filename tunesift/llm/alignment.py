@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import os
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,7 +32,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-import tokenizers
 from pyspark import TaskContext
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunesift.llm.batches import flat, ragged, row_of, slices, strings
+from tunesift.llm.subwords import ByteLevel
 
 #: Fragments that one step of the tree joins.
 FAN_IN = 16
@@ -51,13 +51,6 @@ _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-def _byte_of_letter() -> dict[str, int]:
-    """The letter that byte-level vocabularies write for each byte: itself if visible, else one from U+0100 on."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class Vocabulary:
     """The bytes of each token id."""
 
@@ -74,13 +67,9 @@ class Pair:
     """The two tokenizers: ``a`` is byte-level, ``b`` a sentencepiece model that puts a space first."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.a = tokenizers.Tokenizer.from_buffer(byte_level)
-        self.a.encode_special_tokens = True
+        self.a = ByteLevel(byte_level)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        byte_of = _byte_of_letter()
-        names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        self.bytes_a = Vocabulary([bytes(byte_of[c] for c in name) for name in names])
+        self.bytes_a = Vocabulary(self.a.tokens)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(_MARK in name.lstrip(_MARK) for name in names):
             raise ValueError("the second vocabulary has pieces that cross from a word into the next")
@@ -89,7 +78,7 @@ class Pair:
         self.lone_space = [self.b.piece_to_id(_MARK)]
 
     def encode_a(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        return [self.a.encode(text) for text in texts]
 
     def encode_b(self, texts: list[str]) -> list[list[int]]:
         """Ids of texts that begin with a space: the one that the model would put there."""
@@ -183,12 +172,14 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         lead = data[np.maximum(at - back, 0)]
         inside = (data[np.maximum(at - back + 1, 0)] & 0xC0) == 0x80
         solid |= (before >= 0x80) & inside & (lead >= 0xC0) & ~np.isin(lead, _SPACE_LEADS)
-    return np.union1d(at[solid], offsets[:-1])
+    starts = np.zeros(len(data) + 1, bool)
+    starts[at[solid]] = starts[offsets] = True
+    return np.flatnonzero(starts[:-1])
 
 
 def _tokens(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-    return np.fromiter((i for ids in lists for i in ids), np.int64, int(sizes.sum())), sizes
+    return np.fromiter(itertools.chain.from_iterable(lists), np.int64, int(sizes.sum())), sizes
 
 
 def align_words(pair: Pair, words: pa.Array) -> tuple[Groups, np.ndarray]:
@@ -279,8 +270,7 @@ def _align_short(docs: DataFrame, models: Broadcast, digest: bool) -> DataFrame:
         pair, number = _pair(*models.value), TaskContext.get().partitionId() << 32
         for batch in slices(batches):
             data, offsets = flat(_with_space(batch.column("text")))
-            starts = _word_starts(data, offsets[:np.searchsorted(offsets, len(data)) + 1])
-            starts = starts[starts < len(data)]
+            starts = _word_starts(data, offsets)
             coded = pc.dictionary_encode(strings(data, np.append(starts, len(data))))
             groups, sound = align_words(pair, coded.dictionary)
             yield _row(number, _summary(batch.column("doc_id"), groups, coded.indices.to_numpy().astype(np.int64),

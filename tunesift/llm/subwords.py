@@ -5,11 +5,13 @@ from __future__ import annotations
 import base64
 import functools
 import itertools
+import json
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+import tokenizers
 from pyspark.sql import SparkSession
 
 from tunesift.llm.batches import flat, ragged, strings
@@ -66,3 +68,40 @@ def encode(column: pa.Array, ranks: bytes, end: int) -> tuple[np.ndarray, np.nda
     ids = np.full(int(bounds[-1]) + len(column), end, np.uint32)
     ids[np.arange(int(bounds[-1])) + np.repeat(np.arange(len(column)), np.diff(bounds))] = table[ragged(first, lengths)]
     return ids, bounds + np.arange(len(column) + 1)
+
+
+def byte_of_letter() -> dict[str, int]:
+    """The letter that byte-level vocabularies write for each byte: itself if visible, else one from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+class ByteLevel:
+    """A byte-level tokenizer file. Strings of special tokens inside texts are plain text.
+
+    Of two libraries that give the same ids, the faster one takes short strings; long ones, whose runs of
+    white space it can't take, go to the other.
+    """
+
+    LONG = 1000
+
+    def __init__(self, file: bytes):
+        self.tokenizer = tokenizers.Tokenizer.from_buffer(file)
+        self.tokenizer.encode_special_tokens = True
+        read, byte_of = json.loads(file), byte_of_letter()
+        ids, special = read["model"]["vocab"], {token["content"] for token in read["added_tokens"]}
+        pairs = (merge if isinstance(merge, list) else merge.split() for merge in read["model"]["merges"])
+        merged = [ids[a + b] for a, b in pairs]
+        if merged != sorted(merged):
+            raise ValueError("the vocabulary is not numbered in the order of its merges")
+        spelled = {bytes(byte_of[c] for c in token): i for token, i in ids.items() if token not in special}
+        self.short = tiktoken.Encoding("vocabulary", pat_str=SPLIT, special_tokens={}, mergeable_ranks=spelled)
+        self.tokens = [b""] * (1 + max(ids.values()))
+        for token, i in spelled.items():
+            self.tokens[i] = token
+
+    def encode(self, text: str) -> list[int]:
+        if len(text) < self.LONG:
+            return self.short.encode_ordinary(text)
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
