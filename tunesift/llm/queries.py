@@ -17,6 +17,7 @@ from tunesift.llm.lattice import score_texts
 from tunesift.llm.packing import pack_documents
 from tunesift.llm.quality import grade_documents, train_grade_model
 from tunesift.llm.simhash import simhash_groups
+from tunesift.llm.source_terms import audit_sources
 from tunesift.llm.subwords import read_ranks
 from tunesift.llm.url_rules import SPAM_PATTERNS, judge_urls, rule_table
 
@@ -143,3 +144,8 @@ def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
     aligned = align_vocabularies(table(spark, folder, "documents"), f"{models}/byte_bpe_50k.json",
                                  f"{models}/piece_bpe_32k.model", digest=True)
     return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of every source are from those of each other one in its language, and the telling terms."""
+    return audit_sources(table(spark, folder, "documents"))
