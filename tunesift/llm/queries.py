@@ -15,6 +15,7 @@ from tunesift.llm.kd_shards import shard_documents
 from tunesift.llm.language import identify_languages, train_language_model
 from tunesift.llm.lattice import score_texts
 from tunesift.llm.packing import pack_documents
+from tunesift.llm.personal_data import CONTACT_KINDS, find_personal_data
 from tunesift.llm.quality import grade_documents, train_grade_model
 from tunesift.llm.simhash import simhash_groups
 from tunesift.llm.source_terms import audit_sources
@@ -149,3 +150,14 @@ def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the words of every source are from those of each other one in its language, and the telling terms."""
     return audit_sources(table(spark, folder, "documents"))
+
+
+def personal_data_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, with counts and a digest of the contact details among it."""
+    found = find_personal_data(table(spark, folder, "documents"))
+    of_kind = lambda *kinds: F.filter("spans", lambda span: span["kind"].isin(*kinds))
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in CONTACT_KINDS]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(
+        span[part].cast("string") for part in ("kind", "start", "stop")))), ",")
+    return found.select("doc_id", *counts, F.sha2(listed(of_kind(*CONTACT_KINDS)), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
