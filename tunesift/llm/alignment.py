@@ -25,7 +25,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -177,9 +177,14 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts[:-1])
 
 
-def _tokens(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-    return np.fromiter(itertools.chain.from_iterable(lists), np.int64, int(sizes.sum())), sizes
+def _tokens(encode: Callable[[list[str]], list[list[int]]], texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts one after another and how many each has, from lists of a few thousand texts at a time."""
+    ids, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for at in range(0, len(texts), 1 << 13):
+        lists = encode(texts[at:at + (1 << 13)])
+        sizes.append(np.fromiter(map(len, lists), np.int64, len(lists)))
+        ids.append(np.fromiter(itertools.chain.from_iterable(lists), np.int64, int(sizes[-1].sum())))
+    return np.concatenate(ids), np.concatenate(sizes)
 
 
 def align_words(pair: Pair, words: pa.Array) -> tuple[Groups, np.ndarray]:
@@ -187,8 +192,8 @@ def align_words(pair: Pair, words: pa.Array) -> tuple[Groups, np.ndarray]:
     texts = words.to_pylist()
     data, offsets = flat(words)
     sound, found = np.ones(len(texts), bool), []
-    for vocabulary, (ids, sizes) in ((pair.bytes_a, _tokens(pair.encode_a(texts))),
-                                     (pair.bytes_b, _tokens(pair.encode_b(texts)))):
+    for vocabulary, (ids, sizes) in ((pair.bytes_a, _tokens(pair.encode_a, texts)),
+                                     (pair.bytes_b, _tokens(pair.encode_b, texts))):
         of_word = np.repeat(np.arange(len(texts)), sizes)
         length = np.bincount(of_word, vocabulary.length[ids], len(texts)).astype(np.int64)
         same = length == np.diff(offsets)
@@ -268,7 +273,7 @@ def _with_space(texts: pa.Array) -> pa.Array:
 def _align_short(docs: DataFrame, models: Broadcast, digest: bool) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, number = _pair(*models.value), TaskContext.get().partitionId() << 32
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=2 << 20):
             data, offsets = flat(_with_space(batch.column("text")))
             starts = _word_starts(data, offsets)
             coded = pc.dictionary_encode(strings(data, np.append(starts, len(data))))
