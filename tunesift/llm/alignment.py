@@ -273,7 +273,7 @@ def _with_space(texts: pa.Array) -> pa.Array:
 def _align_short(docs: DataFrame, models: Broadcast, digest: bool) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, number = _pair(*models.value), TaskContext.get().partitionId() << 32
-        for batch in slices(batches, max_bytes=2 << 20):
+        for batch in slices(batches, max_bytes=1 << 20):
             data, offsets = flat(_with_space(batch.column("text")))
             starts = _word_starts(data, offsets)
             coded = pc.dictionary_encode(strings(data, np.append(starts, len(data))))
