@@ -7,10 +7,10 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tunesift.llm.packing import FragmentIndex, Packer, pack_documents
-from tunesift.llm.subwords import encode
+from tunesift.llm.subwords import ByteLevel, encode
 
 FOLDER = os.environ["TOKENIZER_DIR"]
-RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
+VOCABULARY = os.path.join(FOLDER, "byte_bpe_50k.json")
 
 
 def _texts():
@@ -19,25 +19,24 @@ def _texts():
     marks = [" ", "  ", "\n", "\t", " \n ", " ", "  ", " x ", "é", "'s", " 12", "!!", "<|endoftext|>",
              "word", " The", "ß", "　", "\x1f", "\x85", "   ", "漢字", "\x7f"]
     texts = ["".join(rng.choice(marks, rng.integers(0, 60))) for _ in range(400)]
-    return [None, "", " ", "a", "x" * 3000, "lorem ipsum " * 2500, *texts]
+    return [None, "", " ", "a", "x" * 3000, "a" + " " * 300_000 + "b", "lorem ipsum " * 2500, *texts]
 
 
 def _ids(texts):
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [e.ids + [0] for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 def test_ids_are_those_of_the_whole_text():
-    with open(RANKS, "rb") as file:
-        ids, bounds = encode(pa.array(_texts()), file.read(), 0)
+    with open(VOCABULARY, "rb") as file:
+        ids, bounds = encode(pa.array(_texts()), ByteLevel(file.read(), special=True), 0)
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == _ids(_texts())
 
 
 def test_pieces_restore_every_document(spark):
     texts = _texts()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
-    rows = pack_documents(docs, RANKS, window=128, shard_documents=70).collect()
+    rows = pack_documents(docs, VOCABULARY, window=128, shard_documents=70).collect()
     want = _ids(texts)
     found = {i: [] for i in range(len(texts))}
     sequences = {}
@@ -81,7 +80,7 @@ def test_related_texts_meet_from_anywhere(spark):
     texts = [" ".join([*rng.choice(common, 12), *[subjects[i % 40]] * 4]) for i in range(800)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     sequences = {}
-    for r in pack_documents(docs, RANKS, window=128, shard_documents=40).collect():
+    for r in pack_documents(docs, VOCABULARY, window=128, shard_documents=40).collect():
         sequences.setdefault(r["sequence_id"], []).append(r["doc_id"] % 40)
     pairs = [a == b for own in sequences.values() for a, b in zip(own, own[1:])]
     assert np.mean(pairs) > 0.6
@@ -100,4 +99,4 @@ def test_sequence_takes_all_related_fragments_first():
 
 
 def test_empty_table(spark):
-    assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), RANKS).count() == 0
+    assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), VOCABULARY).count() == 0

@@ -34,12 +34,12 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.core.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunesift.llm.batches import flat, ragged, row_of, slices, strings
-from tunesift.llm.subwords import ByteLevel
+from tunesift.llm.subwords import ByteLevel, read_file
 
 #: Fragments that one step of the tree joins.
 FAN_IN = 16
@@ -77,9 +77,6 @@ class Pair:
                                    else name.replace(_MARK, " ").encode() for i, name in enumerate(names)])
         self.lone_space = [self.b.piece_to_id(_MARK)]
 
-    def encode_a(self, texts: list[str]) -> list[list[int]]:
-        return [self.a.encode(text) for text in texts]
-
     def encode_b(self, texts: list[str]) -> list[list[int]]:
         """Ids of texts that begin with a space: the one that the model would put there."""
         found = self.b.encode([text[1:] for text in texts], num_threads=1)
@@ -192,7 +189,8 @@ def align_words(pair: Pair, words: pa.Array) -> tuple[Groups, np.ndarray]:
     texts = words.to_pylist()
     data, offsets = flat(words)
     sound, found = np.ones(len(texts), bool), []
-    for vocabulary, (ids, sizes) in ((pair.bytes_a, _tokens(pair.encode_a, texts)),
+    table, first, sizes = pair.a.encode_pieces(words)
+    for vocabulary, (ids, sizes) in ((pair.bytes_a, (table[ragged(first, sizes)], sizes)),
                                      (pair.bytes_b, _tokens(pair.encode_b, texts))):
         of_word = np.repeat(np.arange(len(texts)), sizes)
         length = np.bincount(of_word, vocabulary.length[ids], len(texts)).astype(np.int64)
@@ -338,9 +336,10 @@ def _fragments(ranges: DataFrame, models: Broadcast) -> DataFrame:
         pair = _pair(*models.value)
         for batch in slices(batches, "a_text", max_rows=1):
             sides, sound = [], True
-            for name, vocabulary, one in (("a", pair.bytes_a, pair.encode_a), ("b", pair.bytes_b, pair.encode_b)):
+            for name, vocabulary, one in (("a", pair.bytes_a, pair.a.encode),
+                                          ("b", pair.bytes_b, lambda own: pair.encode_b([own])[0])):
                 text = batch.column(f"{name}_text")[0].as_py()
-                ids = np.array(one([text])[0] if text else [], np.int64)
+                ids = np.array(one(text) if text else [], np.int64)
                 sound &= vocabulary.spell(ids).tobytes() == text.encode()
                 sides += [ids, batch.column(f"{name}_from")[0].as_py() + np.cumsum(vocabulary.length[ids])]
             yield _fragment_row(batch.column("doc_id"), batch.column("row")[0].as_py(),
@@ -406,13 +405,6 @@ def pair_counts(pairs: DataFrame) -> DataFrame:
     return counts.join(highest, "a").select("a", "b", "documents", (F.col("documents") == F.col("_most")).alias("best"))
 
 
-def _read_model(spark: SparkSession, path: str) -> bytes:
-    if "://" in path:
-        return bytes(spark.read.format("binaryFile").load(path).first()["content"])
-    with open(path, "rb") as file:
-        return file.read()
-
-
 def align_vocabularies(docs: DataFrame, byte_level: str, pieces: str, range_bytes: int = 1 << 16,
                        digest: bool = False) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): its groups and how common their links are.
@@ -423,7 +415,7 @@ def align_vocabularies(docs: DataFrame, byte_level: str, pieces: str, range_byte
     count_sum, the document counts of all links added up. Texts longer than ``range_bytes`` are cut.
     """
     spark = docs.sparkSession
-    models = spark.sparkContext.broadcast((_read_model(spark, byte_level), _read_model(spark, pieces)))
+    models = spark.sparkContext.broadcast((read_file(spark, byte_level), read_file(spark, pieces)))
     docs = docs.select("doc_id", "text")
     is_long = F.coalesce(F.octet_length("text") > range_bytes, F.lit(False))
     summaries = (_align_short(docs.where(~is_long), models, digest)

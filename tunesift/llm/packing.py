@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunesift.llm.batches import flat, ragged, schema_with, slices
-from tunesift.llm.subwords import encode, read_ranks
+from tunesift.llm.subwords import byte_level, encode, read_file
 
 K1, B = 1.2, 0.75
 QUERY_TERMS = 16
@@ -44,7 +44,11 @@ def count_terms(ids: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[n
     """(row, term, how often) for the distinct ids of each run from ``start`` to ``stop``, sorted."""
     size = stop - start
     width = int(ids.max(initial=0)) + 1
-    key, seen = np.unique(np.repeat(np.arange(len(size)), size) * width + ids[ragged(start, size)], return_counts=True)
+    kind = np.int32 if len(size) * width < 1 << 31 else np.int64  # short keys are sorted twice as fast
+    key = np.repeat(np.arange(len(size), dtype=kind) * kind(width), size) + ids[ragged(start, size)].astype(kind)
+    key.sort()
+    first = np.flatnonzero(np.diff(key, prepend=-1))
+    key, seen = key[first].astype(np.int64), np.diff(np.append(first, len(key)))
     return key // width, key % width, seen
 
 
@@ -179,13 +183,13 @@ def _read_ids(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
     return data.view(kind), offsets // width
 
 
-def _encoded(docs: DataFrame, ranks: Broadcast, end: int, kind: str) -> DataFrame:
+def _encoded(docs: DataFrame, vocabulary: Broadcast, end: int, kind: str) -> DataFrame:
     """(doc_id, row, ids) with a number of its own for each row."""
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_row = TaskContext.get().partitionId() << 40
         for batch in slices(batches, max_bytes=8 << 20):
-            ids, bounds = encode(batch.column("text"), ranks.value, end)
+            ids, bounds = encode(batch.column("text"), byte_level(vocabulary.value, True), end)
             data, at = ids.astype(kind).tobytes(), (bounds * np.dtype(kind).itemsize).tolist()
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(next_row + np.arange(batch.num_rows)),
@@ -247,13 +251,14 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = 1024, end: in
     """One row for each piece of a document: (doc_id, start, length, ids, doc_tokens, sequence_id, offset).
 
     ``ids`` are the piece's subword ids as little-endian unsigned 32-bit integers; ``end`` is put
-    after each text. ``vocabulary`` is a file of byte-level ranks.
+    after each text. ``vocabulary`` is a byte-level tokenizer file; strings of its special tokens
+    in texts become these tokens.
     """
     context = docs.sparkSession.sparkContext
-    ranks = read_ranks(docs.sparkSession, vocabulary)
-    size = 1 + max(end, *(int(line.split()[1]) for line in ranks.splitlines()))
+    file = read_file(docs.sparkSession, vocabulary)
+    size = max(end + 1, len(byte_level(file, True).tokens))
     kind = "<u2" if size <= 1 << 16 else "<u4"
-    encoded = _encoded(docs.select("doc_id", "text"), context.broadcast(ranks), end, kind).checkpoint()
+    encoded = _encoded(docs.select("doc_id", "text"), context.broadcast(file), end, kind).checkpoint()
     rarity = context.broadcast(_rarity(encoded, size, end, kind))
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 

@@ -19,7 +19,7 @@ from tunesift.llm.personal_data import CONTACT_KINDS, find_personal_data
 from tunesift.llm.quality import grade_documents, train_grade_model
 from tunesift.llm.simhash import simhash_groups
 from tunesift.llm.source_terms import audit_sources
-from tunesift.llm.subwords import read_ranks
+from tunesift.llm.subwords import read_file
 from tunesift.llm.url_rules import SPAM_PATTERNS, judge_urls, rule_table
 
 #: Ratings from 0 to 2: toxic texts, texts of low quality, good texts.
@@ -77,9 +77,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"))
 
 
-def vocabulary_path() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names: the byte-level one unless another is named."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,16 +134,15 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document by the lattice; one in seven is held out of the fit."""
     held_out = F.coalesce(remainder("doc_id", 7) == 2, F.lit(False))
     docs = table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("trains"))
-    scored = score_texts(docs, read_ranks(spark, vocabulary_path()))
+    scored = score_texts(docs, read_file(spark, vocabulary_path("byte_bpe_50k.tiktoken")))
     return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
 
 
 def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """Which tokens of a byte-level and a sentencepiece vocabulary stand for the same bytes of each document."""
-    models = os.environ["TOKENIZER_DIR"]
-    aligned = align_vocabularies(table(spark, folder, "documents"), f"{models}/byte_bpe_50k.json",
-                                 f"{models}/piece_bpe_32k.model", digest=True)
+    aligned = align_vocabularies(table(spark, folder, "documents"), vocabulary_path(),
+                                 vocabulary_path("piece_bpe_32k.model"), digest=True)
     return aligned.withColumnRenamed("groups", "groups_sha256")
 
 

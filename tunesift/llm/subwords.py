@@ -1,8 +1,7 @@
-"""Fast subword ids: each distinct piece of text between spaces is encoded once."""
+"""Fast subword ids: each distinct piece of text between spaces is encoded once, in one call with the others."""
 
 from __future__ import annotations
 
-import base64
 import functools
 import itertools
 import json
@@ -23,53 +22,14 @@ _CODES = np.arange(256)
 _SOLID = (_CODES > 32) & ~np.isin(_CODES, [0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-def read_ranks(spark: SparkSession, path: str) -> bytes:
-    """A vocabulary file of lines "base64 rank", from any path that Spark can read."""
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """A vocabulary file, from any path that Spark can read."""
     if "://" in path:
         return bytes(spark.read.format("binaryFile").load(path).first()["content"])
     with open(path, "rb") as file:
         return file.read()
 
 
-@functools.lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, special_tokens={},
-                             mergeable_ranks={base64.b64decode(word): int(rank) for word, rank in
-                                              map(bytes.split, ranks.splitlines())})
-
-
-@functools.lru_cache(maxsize=2)
-def _encoder(ranks: bytes):
-    """Encodes short strings; frequent ones come from a cache of fixed size."""
-    return functools.lru_cache(maxsize=1 << 18)(_encoding(ranks).encode_ordinary)
-
-
-def encode(column: pa.Array, ranks: bytes, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts one after another, ``end`` after each text, and where each text begins.
-
-    A space before a visible character always begins a new pretoken, so the pieces between such
-    spaces are encoded on their own: the ids are those of the whole text.
-    """
-    data, offsets = flat(column)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[:-1][:-1] = (data[:-1] == 32) & _SOLID[data[1:]]
-    cut[offsets] = True
-    starts = np.flatnonzero(cut)
-    starts = starts if len(data) else starts[:1]
-    coded = pc.dictionary_encode(strings(data, starts))
-    one, whole = _encoder(ranks), _encoding(ranks)
-    known = [one(text) if len(text) < 64 else whole.encode_ordinary(text) for text in coded.dictionary.to_pylist()]
-    sizes = np.fromiter(map(len, known), np.int64, len(known))
-    table = np.fromiter(itertools.chain.from_iterable(known), np.uint32, int(sizes.sum()))
-    code = coded.indices.to_numpy(zero_copy_only=False)
-    lengths, first = sizes[code], (np.cumsum(sizes) - sizes)[code]
-    ends = np.append(0, np.cumsum(lengths))
-    bounds = ends[np.searchsorted(starts[:-1], offsets)]
-    ids = np.full(int(bounds[-1]) + len(column), end, np.uint32)
-    ids[np.arange(int(bounds[-1])) + np.repeat(np.arange(len(column)), np.diff(bounds))] = table[ragged(first, lengths)]
-    return ids, bounds + np.arange(len(column) + 1)
-
-
 def byte_of_letter() -> dict[str, int]:
     """The letter that byte-level vocabularies write for each byte: itself if visible, else one from U+0100 on."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -78,30 +38,90 @@ def byte_of_letter() -> dict[str, int]:
 
 
 class ByteLevel:
-    """A byte-level tokenizer file. Strings of special tokens inside texts are plain text.
+    """A byte-level tokenizer file; with ``special``, strings of special tokens inside texts become these tokens.
 
     Of two libraries that give the same ids, the faster one takes short strings; long ones, whose runs of
-    white space it can't take, go to the other.
+    white space it can't take, and special tokens go to the other.
     """
 
     LONG = 1000
 
-    def __init__(self, file: bytes):
+    def __init__(self, file: bytes, special: bool = False):
         self.tokenizer = tokenizers.Tokenizer.from_buffer(file)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special
         read, byte_of = json.loads(file), byte_of_letter()
-        ids, special = read["model"]["vocab"], {token["content"] for token in read["added_tokens"]}
+        ids, added = read["model"]["vocab"], {token["content"] for token in read["added_tokens"]}
         pairs = (merge if isinstance(merge, list) else merge.split() for merge in read["model"]["merges"])
         merged = [ids[a + b] for a, b in pairs]
         if merged != sorted(merged):
             raise ValueError("the vocabulary is not numbered in the order of its merges")
-        spelled = {bytes(byte_of[c] for c in token): i for token, i in ids.items() if token not in special}
+        spelled = {bytes(byte_of[c] for c in token): i for token, i in ids.items() if token not in added}
         self.short = tiktoken.Encoding("vocabulary", pat_str=SPLIT, special_tokens={}, mergeable_ranks=spelled)
-        self.tokens = [b""] * (1 + max(ids.values()))
+        self.special = sorted(added) if special else []
+        self.tokens = [b""] * (1 + max([*ids.values(), *(token["id"] for token in read["added_tokens"])]))
         for token, i in spelled.items():
             self.tokens[i] = token
+        self.length = np.fromiter(map(len, self.tokens), np.int64, len(self.tokens))
 
     def encode(self, text: str) -> list[int]:
-        if len(text) < self.LONG:
+        if len(text) < self.LONG and not any(token in text for token in self.special):
             return self.short.encode_ordinary(text)
         return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all pieces in any order, and of each piece where its ids begin and how many it has.
+
+        Pieces that begin with a space and a visible character are encoded as one text: wherever they stand, a new
+        token begins with them.
+        """
+        data, offsets = flat(pieces)
+        size = np.diff(offsets)
+        padded = np.append(data, np.zeros(2, np.uint8))
+        joins = (size > 1) & (size < self.LONG) & (padded[offsets[:-1]] == 32) & _SOLID[padded[offsets[:-1] + 1]]
+        for token in self.special:
+            joins &= ~pc.match_substring(pieces, token).to_numpy(zero_copy_only=False)
+        own = data[np.repeat(joins, size)].tobytes().decode()
+        ids = np.array(self.short.encode_ordinary(own), np.int64)
+        piece = np.searchsorted(np.cumsum(size[joins]), np.cumsum(self.length[ids]))
+        counts = np.zeros(len(pieces), np.int64)
+        counts[joins] = np.bincount(piece, minlength=int(joins.sum()))
+        others = [self.encode(text) for text in pieces.filter(pa.array(~joins)).to_pylist()]
+        counts[~joins] = np.fromiter(map(len, others), np.int64, len(others))
+        order = np.append(np.flatnonzero(joins), np.flatnonzero(~joins))
+        first = np.zeros(len(pieces), np.int64)
+        first[order] = np.cumsum(counts[order]) - counts[order]
+        rest = np.fromiter(itertools.chain.from_iterable(others), np.int64, int(counts[~joins].sum()))
+        return np.append(ids, rest), first, counts
+
+
+@functools.lru_cache(maxsize=1)
+def byte_level(file: bytes, special: bool) -> ByteLevel:
+    """The tokenizer of a file's content, made once in each worker."""
+    return ByteLevel(file, special)
+
+
+def encode(column: pa.Array, vocabulary: ByteLevel, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts one after another, ``end`` after each text, and where each text begins.
+
+    A space before a visible character always begins a new token, so the pieces between such spaces are encoded
+    on their own, each distinct one once: the ids are those of the whole text.
+    """
+    data, offsets = flat(column)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[:-1][:-1] = (data[:-1] == 32) & _SOLID[data[1:]]
+    for token in vocabulary.special:  # a text that holds one is encoded as a whole
+        for row in np.flatnonzero(pc.fill_null(pc.match_substring(column, token), False).to_numpy(zero_copy_only=False)):
+            cut[offsets[row]:offsets[row + 1]] = False
+    cut[offsets] = True
+    starts = np.flatnonzero(cut)
+    starts = starts if len(data) else starts[:1]
+    coded = pc.dictionary_encode(strings(data, starts))
+    table, first, sizes = vocabulary.encode_pieces(coded.dictionary)
+    code = coded.indices.to_numpy(zero_copy_only=False)
+    lengths = sizes[code]
+    ends = np.append(0, np.cumsum(lengths))
+    bounds = ends[np.searchsorted(starts[:-1], offsets)]
+    ids = np.full(int(bounds[-1]) + len(column), end, np.uint32)
+    ids[np.arange(int(bounds[-1])) + np.repeat(np.arange(len(column)), np.diff(bounds))] = \
+        table.astype(np.uint32)[ragged(first[code], lengths)]
+    return ids, bounds + np.arange(len(column) + 1)
