@@ -28,6 +28,17 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= score <= 1 for _, score in got.values())
 
 
+def test_texts_in_no_known_language_do_not_fit(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, _text(rng, lang), lang) for i, lang in enumerate(["en", "de", "fr", "es"] * 60)]
+    model = train_language_model(spark.createDataFrame(rows[:160], "doc_id long, text string, lang string"))
+    letters = list("abcdefghijklmnopqrstuvwxyz")
+    strange = ["Η γλώσσα είναι παλιά και όμορφη", *(" ".join("".join(rng.choice(letters, 6)) for _ in range(n)) for n in (3, 50))]
+    held = [*rows[160:], *((-1 - i, text, None) for i, text in enumerate(strange))]
+    judged = identify_languages(spark.createDataFrame(held, "doc_id long, text string, fit string"), model).collect()
+    assert all((r["fit"] > 0) == (r["doc_id"] >= 0) for r in judged)
+
+
 def test_languages_without_labels_or_rows(spark):
     schema = "doc_id long, text string, lang string"
     assert train_language_model(spark.createDataFrame([(1, "a", None)], schema)) is None

@@ -1,6 +1,7 @@
 """The corpus pipeline on the small and the odd tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
@@ -25,3 +26,19 @@ def test_no_documents(spark, small):
     none = spark.read.parquet(f"{small}/documents.parquet").where("false")
     for _, stage in STAGES:
         assert stage(spark, none, small).count() == 0
+
+
+def test_columns_named_like_results_are_kept(spark, small):
+    from corpus_pipeline import STAGES
+
+    names = ["score", "selected", "items", "_row", "lang_pred", "fit", "expected_grade", "tail_probability", "n_words",
+             "n_hit", "hit_spans", "a.b", "_others", "component_id", "fingerprint"]
+    docs = spark.read.parquet(f"{small}/documents.parquet").select(
+        "*", *(F.concat(F.lit(name), F.col("doc_id").cast("string")).alias(name) for name in names))
+    strange = docs.limit(1).withColumn("doc_id", F.lit(-1).cast("long")).withColumn("text", F.lit("Η γλώσσα είναι παλιά " * 5))
+    docs = docs.unionByName(strange.withColumn("lang", F.lit(None).cast("string")))
+    for name, stage in STAGES[:-1]:
+        docs = stage(spark, docs, small).checkpoint()
+        rows = docs.collect()
+        assert all(r[own] == f"{own}{r['doc_id']}" for r in rows for own in names), name
+        assert rows and -1 not in {r["doc_id"] for r in rows}

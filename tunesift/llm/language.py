@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunesift.llm.batches import LETTERS, LOWER, flat, schema_with, slices
-from tunesift.llm.optimise import minimise
+from tunesift.llm.optimise import DRAWS, minimise
 
 #: Families of languages by code; a language not named here is a family of its own.
 FAMILIES = {
@@ -112,11 +112,15 @@ class LanguageModel:
                 own = (labels == a) | (labels == b)
                 keys.append((a, b))
                 weights.append(_machine(x[own], labels[own] == a, penalty))
+        counts = np.ones((len(languages), BUCKETS))
+        for label, own in zip(labels, x):
+            counts[label] += own * (own.sum() / 3)  # features are counts over the square root of their third
+        self.typical = np.log(BUCKETS * counts / counts.sum(axis=1, keepdims=True))
         self.keys = keys
         self.weights = np.array(weights).reshape(len(keys), BUCKETS + 1)
 
-    def judge(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Index of the language and a score from 0 to 1 for every text."""
+    def judge(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index of the language, a score from 0 to 1, and how typical of the language the text is, for every text."""
         keys, row, sizes = _grams(column)
         margins = {}
         for key, w in zip(self.keys, self.weights):
@@ -141,7 +145,8 @@ class LanguageModel:
             best, own = votes.argmax(0), family == f
             found[own] = np.array(members)[best[own]]
             score[own] *= least[best[own], np.flatnonzero(own)]
-        return found, score
+        total = sum(self.typical[found[row], key] for key in keys)
+        return found, score, np.bincount(row, total, rows) / np.maximum(3 * sizes, 1)
 
 
 def train_language_model(labelled: DataFrame, sample_per_language: int = 800) -> LanguageModel | None:
@@ -156,8 +161,8 @@ def train_language_model(labelled: DataFrame, sample_per_language: int = 800) ->
     languages = sorted(counts)
     if not languages:
         return None
-    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("language")), F.lit(1_000_000))
-    chosen = [(F.col("lang") == name) & (draw < max(1, int(1e6 * sample_per_language / n)))
+    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("language")), F.lit(DRAWS))
+    chosen = [(F.col("lang") == name) & (draw < min(DRAWS, max(1, DRAWS * sample_per_language // n)))
               for name, n in counts.items()]
     index = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int") - 1
     sample = (labelled.where(_any(chosen)).select(index.alias("label"), "text")
@@ -176,8 +181,13 @@ def _any(conditions: list[Column]) -> Column:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``docs`` with lang_pred and score (replacing columns of these names)."""
-    docs = docs.drop("lang_pred", "score")
+    """``docs`` with lang_pred, score and fit (replacing columns of these names).
+
+    ``score`` compares the known languages with each other. ``fit`` tells whether the text is in any of them: it is
+    the mean log-odds of its groups of letters in the language against even use of all groups. Other languages
+    and random letters are below 0.
+    """
+    docs = docs.drop("lang_pred", "score", "fit")
     names = docs.columns
     held = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -187,12 +197,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
             text = batch.column("text")
             readable = pc.fill_null(pc.match_substring_regex(text, r"\p{L}"), False)
             if own is None:
-                labels, scores = pa.array([UNKNOWN] * len(text)), np.zeros(len(text))
+                labels, scores, fits = pa.array([UNKNOWN] * len(text)), np.zeros(len(text)), np.zeros(len(text))
             else:
-                found, scores = own.judge(text)
+                found, scores, fits = own.judge(text)
                 labels = pc.if_else(readable, pa.array(own.languages).take(pa.array(found)), UNKNOWN)
                 scores = np.where(readable.to_numpy(zero_copy_only=False), scores, 0.0)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, labels, pa.array(scores, pa.float64())], [*names, "lang_pred", "score"])
+                [*batch.columns, labels, pa.array(scores, pa.float64()), pa.array(fits, pa.float64())],
+                [*names, "lang_pred", "score", "fit"])
 
-    return docs.mapInArrow(judge, schema_with(docs, lang_pred="string", score="double"))
+    return docs.mapInArrow(judge, schema_with(docs, lang_pred="string", score="double", fit="double"))

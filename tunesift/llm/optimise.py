@@ -7,6 +7,10 @@ from collections.abc import Callable
 import numpy as np
 
 
+#: Samples are drawn by comparing a hash below this number, so that small shares of huge tables keep their size.
+DRAWS = 1 << 50
+
+
 def minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray,
              steps: int = 100, memory: int = 8, tolerance: float = 1e-5) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search; ``loss`` gives value and gradient."""

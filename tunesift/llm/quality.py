@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tunesift.llm.batches import (ALPHANUMERIC, LETTERS, LOWER, NOT_SPACE, flat, row_of, schema_with,
                                   slices, split_words)
-from tunesift.llm.optimise import minimise
+from tunesift.llm.optimise import DRAWS, minimise
 
 BITS = 20
 _SYMBOLS = NOT_SPACE & ~ALPHANUMERIC
@@ -149,9 +149,9 @@ def train_grade_model(docs: DataFrame, ratings: DataFrame, sample: int = 12_000)
     rated = ratings.count()
     if not rated:
         return None
-    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("quality")), F.lit(1_000_000))
-    drawn = ratings.where(draw < max(1, int(1e6 * sample / rated)))
-    table = (docs.select("doc_id", "text").where(draw < max(1, int(1e6 * sample / rated)))
+    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("quality")), F.lit(DRAWS))
+    drawn = ratings.where(draw < min(DRAWS, max(1, DRAWS * sample // rated)))
+    table = (docs.select("doc_id", "text").where(draw < min(DRAWS, max(1, DRAWS * sample // rated)))
              .join(drawn, "doc_id").select("grade", "text")
              .mapInArrow(_sample_features, "grade double, features binary").toArrow())
     if not table.num_rows:
