@@ -1,3 +1,4 @@
+import duckdb
 import pytest
 
 from _util import assert_same_rows, duck
@@ -85,6 +86,32 @@ def test_late_arrival_retracts(spark):
     assert got == {1: "retracted", 2: "added", 3: "blacklisted"}
 
 
+def test_a_pair_with_most_events_is_spread_over_tasks(spark, tmp_path):
+    """Made-up clicks: one member clicks one song over and over."""
+    import datetime as dt
+    import random
+
+    draw, t0 = random.Random(3), dt.datetime(2026, 1, 1)
+    events = []
+    for i in range(3000):
+        user, song = (1, "hot") if i % 3 else (draw.randrange(9), f"m{draw.randrange(9)}")
+        action = draw.choice(["served", "served", "dislike", "like" if i > 1500 else "dislike"])
+        events.append((i, t0 + dt.timedelta(seconds=draw.randrange(9000)), user, song, action))
+    _, inter = _tables(spark)
+    clicks = spark.createDataFrame(events, "event_id long, ts timestamp, user_id long, song_mid string, action string")
+    clicks.write.parquet(f"{tmp_path}/feedback.parquet")
+    inter.write.parquet(f"{tmp_path}/interactions.parquet")
+    con = duckdb.connect()
+    for name in ("feedback", "interactions"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tmp_path}/{name}.parquet/*.parquet')")
+    want = con.sql(f"SELECT event_id, outcome FROM ({plans.APPLY_FEEDBACK_SQL})").df()
+    assert_same_rows(fb.outcomes(clicks, inter).select("event_id", "outcome"), want)
+    cut, outside = fb.runs_of_pairs(fb.normalise(clicks).where("valid"))
+    assert cut.where("song_mid = 'hot'").select("_range").distinct().count() > 2
+    largest = cut.groupBy("_range").count().agg({"count": "max"}).first()[0]
+    assert largest < 1500 and outside.count() <= 2 * 4
+
+
 def test_served_songs_are_logged_in_order(spark, small):
     got = plans.log_served(spark, small).toPandas().sort_values("seq")
     con = duck(small)
