@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import tempfile
 
@@ -6,7 +7,9 @@ from pyspark.sql import functions as F
 from _util import assert_same_rows, duck
 from tunesift.plans import charts, feedback, recommend, streams, text
 from tunesift.sources.tables import read_table
+from tunesift.schemas import FEEDBACK
 from tunesift.streaming import jobs
+from tunesift.streaming.click_state import ClickState
 
 
 def _split(spark, base, name, order, parts=4):
@@ -102,10 +105,38 @@ def test_stream_recommendations_equal_batch(spark, small):
 
 
 def test_stream_feedback_equals_batch(spark, small):
-    flat = _split(spark, small, "feedback", "event_id", parts=3)
+    """Newest clicks first and a stop between: outcomes, log and blacklists end as those of one batch."""
+    src, add_rest = _restartable(spark, _split(spark, small, "feedback", F.col("ts").desc(), parts=4))
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    got = jobs.feedback_stream(spark, flat, small, out, max_files=1)
+    jobs.feedback_stream(spark, src, small, out, max_files=1)
+    add_rest()
+    got = jobs.feedback_stream(spark, src, small, out, max_files=1)
     assert_same_rows(got, duck(small).sql(feedback.APPLY_FEEDBACK_SQL).df())
+    state = ClickState(spark, small, f"{out}/state")
+    _, log, users = feedback.fold_feedback(spark, small, read_table(spark, small, "feedback"),
+                                           tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert_same_rows(state.log(), log.read().toPandas())
+    assert_same_rows(state.users(), users.read().toPandas())
+
+
+def test_a_batch_of_clicks_touches_only_its_pairs_and_days(spark, small):
+    """Made-up clicks: a late dislike takes back a served song; a repeated batch changes nothing."""
+    state = ClickState(spark, small, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    day = [dt.datetime(2026, 2, d, 12) for d in (1, 2, 3)]
+    first = [(1, day[0], 1, "m1", "served"), (2, day[1], 2, "m2", "served"), (3, day[2], 1, "m2", "like")]
+    late = [(4, day[0] + dt.timedelta(minutes=1), 1, "m1", "dislike"), (2, day[1], 2, "m2", "served")]
+    as_rows = lambda rows: spark.createDataFrame(rows, FEEDBACK)
+    state.fold(as_rows(first), 0)
+    seq = {r["event_id"]: r["new_seq"] for r in state.outcomes().collect()}
+    assert seq[2] == seq[1] + 1 and seq[3] == seq[1] + 2
+    for _ in range(2):  # the second time as after a failure
+        state.fold(as_rows(late), 1)
+        assert {r["event_id"]: (r["outcome"], r["new_seq"]) for r in state.outcomes().collect()} == {
+            1: ("retracted", None), 2: ("kept", seq[1]), 3: ("added", seq[2]), 4: ("blacklisted", None)}
+    written = spark.read.parquet(f"{state.root}/clicks/batch=1")
+    assert {r["event_id"] for r in written.collect()} == {1, 4}
+    counts = spark.read.parquet(f"{state.root}/counts/batch=1").where("date is not null").collect()
+    assert [(r["date"], r["n"]) for r in counts] == [(day[0].date(), 0)]
 
 
 def test_streams_keep_rows_that_arrive_in_reverse(spark, small):
