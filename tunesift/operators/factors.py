@@ -77,21 +77,54 @@ def _block_scores(users: pd.DataFrame, items: pd.DataFrame) -> np.ndarray:
     return S
 
 
+def _blocks_by_reach(users: DataFrame, items: DataFrame, block_size: int) -> tuple[float, DataFrame, DataFrame]:
+    """Items in blocks of ``block_size`` by how high a typical user could score them.
+
+    No score beats user length x item length + biases. Returns the mean length of users; the items with their block;
+    and for each block the highest reach of that typical user and the range of item lengths.
+    """
+    length = F.sqrt(dot(F.col("factors"), F.col("factors")))
+    typical = users.agg(F.avg(length)).first()[0] or 0.0
+    reach = items.withColumn("_length", length).withColumn("_reach", F.col("_length") * typical + F.col("bias"))
+    ranked = global_rank(reach, [F.desc("_reach"), F.asc("song_mid")], "_place")
+    ranked = ranked.withColumn("block", F.floor((F.col("_place") - 1) / block_size).cast("int"))
+    bounds = ranked.groupBy("block").agg(F.max("_reach").alias("reach"), F.min("_length").alias("shortest"),
+                                         F.max("_length").alias("longest"))
+    return typical, ranked.drop("_length", "_reach", "_place"), bounds
+
+
+def blocks_in_reach(users: DataFrame, least: DataFrame, bounds: DataFrame, typical: float) -> DataFrame:
+    """``users`` once for each block after the first that can hold one of their best items.
+
+    ``least`` has user_id and the score to reach, null for users who have fewer items than they need. A user longer
+    than the typical one gains at most the surplus times the longest item, a shorter one loses at least the shortfall
+    times the shortest. ``bounds`` has one row for each block.
+    """
+    surplus = F.sqrt(dot(F.col("factors"), F.col("factors"))) - typical
+    highest = F.col("reach") + F.col("_bias") + surplus * F.when(surplus > 0, F.col("longest")).otherwise(F.col("shortest"))
+    slack = (F.abs(highest) + 1) * 1e-9  # for rounding
+    return (users.withColumn("_bias", F.col("bias")).join(least, "user_id")
+            .join(F.broadcast(bounds.where("block > 0")), F.col("least").isNull() | (highest + slack >= F.col("least")))
+            .select(*users.columns, "block"))
+
+
 def top_items(users: DataFrame, items: DataFrame, tie_cols: Sequence[str],
               tie_ascending: Sequence[bool], k_col: str = "k",
               block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each user's first k items by score descending, then the tie columns.
 
     ``users``: user_id, factors, bias and a per-user ``k``; ``items``: song_mid, factors,
-    bias and the tie columns. Users and items are hashed into blocks, every (user block,
-    item block) pair is cogrouped and multiplied in numpy, and only each user's best k per
-    item block come back; a final window keeps the best k of those. No group holds more
-    than one block of each side, whatever the table sizes.
+    bias and the tie columns. All users are scored against the block of items with the highest possible scores, one
+    matrix product for each few thousand users. Their k-th score so far rules out most other blocks: only
+    users whose bound for a block reaches it meet that block. The result is exact, and no group holds more than
+    one block of each side, whatever the table sizes.
     """
     tie_cols = list(tie_cols)
     extra = [c for c in tie_cols if c != "song_mid"]
-    blocks = _paired_blocks(users.select("user_id", "factors", "bias", F.col(k_col).cast("int").alias("k")),
-                            items.select("song_mid", "factors", "bias", *extra), block_size)
+    # new column identities, as users and items may come from one table
+    users = users.select("user_id", F.col("factors").alias("factors"), F.col("bias").alias("bias"),
+                         F.col(k_col).cast("int").alias("k")).where("k > 0")
+    typical, items, bounds = _blocks_by_reach(users, items.select("song_mid", "factors", "bias", *extra), block_size)
     tie_schema = {f.name: f.dataType.simpleString() for f in items.schema.fields}
     out_schema = ", ".join(["user_id long", "song_mid string", "score double"]
                            + [f"{c} {tie_schema[c]}" for c in extra])
@@ -99,7 +132,7 @@ def top_items(users: DataFrame, items: DataFrame, tie_cols: Sequence[str],
 
     def block_top(udf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
         if udf.empty or idf.empty:
-            return pd.DataFrame({c: [] for c in ["user_id", "song_mid", "score", *extra]})
+            return pd.DataFrame({c: [] for c in ["user_id", "song_mid", "score", *extra]}, dtype=object)
         idf = idf.sort_values(tie_cols, ascending=ascending, na_position="last", kind="stable")
         S = _block_scores(udf, idf)
         order = np.argsort(-S, axis=1, kind="stable")
@@ -118,13 +151,26 @@ def top_items(users: DataFrame, items: DataFrame, tie_cols: Sequence[str],
             out[c] = idf[c].to_numpy()[ci]
         return out
 
-    partial = blocks.applyInPandas(block_top, out_schema)
+    def best_of(pairs: DataFrame) -> DataFrame:
+        """The best k of each user in each block that ``pairs`` gives for the user."""
+        groups = pairs.groupBy("block").agg(F.ceil(F.count("*") / block_size).cast("int").alias("_groups"))
+        u = pairs.join(F.broadcast(groups), "block").withColumn("part", F.pmod(F.xxhash64("user_id"), F.col("_groups")))
+        it = (items.join(F.broadcast(groups), "block")
+              .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_groups").cast("long") - 1))))
+        return (u.drop("_groups").groupBy("block", "part").cogroup(it.drop("_groups").groupBy("block", "part"))
+                .applyInPandas(block_top, out_schema))
+
+    first = best_of(users.withColumn("block", F.lit(0))).checkpoint()
+    found = first.groupBy("user_id").agg(F.count("*").alias("_n"), F.min("score").alias("_score"))
+    least = users.join(found, "user_id", "left").select(
+        "user_id", F.when(F.col("_n") >= F.col("k"), F.col("_score")).alias("least"))
+    others = best_of(blocks_in_reach(users, least, bounds, typical).checkpoint())
     order_cols = [F.col("score").desc()] + [
         (F.col(c).asc_nulls_last() if a else F.col(c).desc_nulls_last())
         for c, a in zip(tie_cols, ascending)]
     w = Window.partitionBy("user_id").orderBy(*order_cols)
-    ks = users.select("user_id", F.col(k_col).cast("int").alias("_k"))
-    return (partial.withColumn("rank", F.row_number().over(w))
+    ks = users.select("user_id", F.col("k").alias("_k"))
+    return (first.unionByName(others).withColumn("rank", F.row_number().over(w))
             .join(ks, "user_id").where(F.col("rank") <= F.col("_k")).drop("_k"))
 
 
