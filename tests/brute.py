@@ -173,8 +173,10 @@ def tag_count(tags, keywords) -> int:
     return len(pattern.findall(tags or ""))
 
 
-def recommend_all(base: str) -> dict[int, dict]:
-    """request_id -> chosen song and its match count and score, for searches and confessions."""
+def recommend_all(base: str, moment=None) -> dict[int, dict]:
+    """request_id -> chosen song and its match count and score, for searches and confessions.
+
+    ``moment`` gives songs blocked and heard beside those of the tables, for a member and a time."""
     kw = request_keywords(base)
     cat = catalog(base)
     songs = list(cat.itertuples())
@@ -192,6 +194,8 @@ def recommend_all(base: str) -> dict[int, dict]:
         kws = [k for k in keywords if k]
         known = uid is not None and uid in users_f
         blocked = black.get(uid, set()) if uid is not None else set()
+        more_blocked, more_heard = moment(uid, r.ts) if moment and uid is not None else (set(), set())
+        blocked = blocked | more_blocked
         cands = []
         for s in songs:
             c = tag_count(s.tags, kws) if kws else 0
@@ -199,7 +203,7 @@ def recommend_all(base: str) -> dict[int, dict]:
                 continue
             if s.song_mid in blocked:
                 continue
-            if uid is not None and not known and not kws and (uid, s.song_mid) in heard:
+            if uid is not None and not known and not kws and ((uid, s.song_mid) in heard or s.song_mid in more_heard):
                 continue
             sc = score(users_f[uid], items_f[s.song_mid]) if known and s.song_mid in items_f else None
             plays = None if pd.isna(s.total_plays) else int(s.total_plays)
