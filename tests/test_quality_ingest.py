@@ -124,9 +124,11 @@ def test_unreadable_versions_stop_a_write(spark, tmp_path):
 
     table = VersionedTable(spark, str(tmp_path / "t"))
     table.write(spark.range(3))
-    listed = tmp_path / "t" / "_versions"
+    listed = tmp_path / "t" / "_versions" / "id=broken"
+    listed.mkdir()
     (listed / "part-broken.parquet").write_bytes(b"not a table")  # made-up damage
     with pytest.raises(Exception):
         table.append(spark.range(2))
     (listed / "part-broken.parquet").unlink()
+    listed.rmdir()
     assert table.latest_version() == 1 and table.read().count() == 3

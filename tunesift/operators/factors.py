@@ -108,27 +108,9 @@ def blocks_in_reach(users: DataFrame, least: DataFrame, bounds: DataFrame, typic
             .select(*users.columns, "block"))
 
 
-def top_items(users: DataFrame, items: DataFrame, tie_cols: Sequence[str],
-              tie_ascending: Sequence[bool], k_col: str = "k",
-              block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each user's first k items by score descending, then the tie columns.
-
-    ``users``: user_id, factors, bias and a per-user ``k``; ``items``: song_mid, factors,
-    bias and the tie columns. All users are scored against the block of items with the highest possible scores, one
-    matrix product for each few thousand users. Their k-th score so far rules out most other blocks: only
-    users whose bound for a block reaches it meet that block. The result is exact, and no group holds more than
-    one block of each side, whatever the table sizes.
-    """
-    tie_cols = list(tie_cols)
+def _best_of_block(tie_cols: list[str], ascending: list[bool]):
+    """A function of a block of users and one of items: each user's best ``k`` items with their scores."""
     extra = [c for c in tie_cols if c != "song_mid"]
-    # new column identities, as users and items may come from one table
-    users = users.select("user_id", F.col("factors").alias("factors"), F.col("bias").alias("bias"),
-                         F.col(k_col).cast("int").alias("k")).where("k > 0")
-    typical, items, bounds = _blocks_by_reach(users, items.select("song_mid", "factors", "bias", *extra), block_size)
-    tie_schema = {f.name: f.dataType.simpleString() for f in items.schema.fields}
-    out_schema = ", ".join(["user_id long", "song_mid string", "score double"]
-                           + [f"{c} {tie_schema[c]}" for c in extra])
-    ascending = list(tie_ascending)
 
     def block_top(udf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
         if udf.empty or idf.empty:
@@ -151,6 +133,32 @@ def top_items(users: DataFrame, items: DataFrame, tie_cols: Sequence[str],
             out[c] = idf[c].to_numpy()[ci]
         return out
 
+    return block_top
+
+
+def top_items(users: DataFrame, items: DataFrame, tie_cols: Sequence[str],
+              tie_ascending: Sequence[bool], k_col: str = "k",
+              block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Each user's first k items by score descending, then the tie columns.
+
+    ``users``: user_id, factors, bias and a per-user ``k``; ``items``: song_mid, factors,
+    bias and the tie columns. All users are scored against the block of items with the highest possible scores, one
+    matrix product for each few thousand users. Their k-th score so far rules out most other blocks: only
+    users whose bound for a block reaches it meet that block. The result is exact, and no group holds more than
+    one block of each side, whatever the table sizes.
+    """
+    tie_cols = list(tie_cols)
+    extra = [c for c in tie_cols if c != "song_mid"]
+    # new column identities, as users and items may come from one table
+    users = users.select("user_id", F.col("factors").alias("factors"), F.col("bias").alias("bias"),
+                         F.col(k_col).cast("int").alias("k")).where("k > 0")
+    typical, items, bounds = _blocks_by_reach(users, items.select("song_mid", "factors", "bias", *extra), block_size)
+    tie_schema = {f.name: f.dataType.simpleString() for f in items.schema.fields}
+    out_schema = ", ".join(["user_id long", "song_mid string", "score double"]
+                           + [f"{c} {tie_schema[c]}" for c in extra])
+    ascending = list(tie_ascending)
+    block_top = _best_of_block(tie_cols, ascending)
+
     def best_of(pairs: DataFrame) -> DataFrame:
         """The best k of each user in each block that ``pairs`` gives for the user."""
         groups = pairs.groupBy("block").agg(F.ceil(F.count("*") / block_size).cast("int").alias("_groups"))
@@ -200,15 +208,16 @@ def similar_items(items: DataFrame, k: int = 10) -> DataFrame:
     """(song_mid, rank, similar_mid, similarity): each item's k nearest others by cosine.
 
     Items without a direction (all factors zero) take no part. The search is exact: the blocked
-    product of ``top_items`` over vectors of length one, so only k + 1 rows per item and block
-    leave a task.
+    product of all vectors at length one, so only k + 1 rows per item and block leave a task.
     """
     length = F.sqrt(dot(F.col("factors"), F.col("factors")))
     unit = (items.withColumn("_length", length).where("_length > 0")
             .select("song_mid", F.lit(0.0).alias("bias"),
                     F.transform("factors", lambda x: x / F.col("_length")).alias("factors")))
     numbered = global_rank(unit, [F.col("song_mid").asc()], "user_id")
-    near = top_items(numbered.withColumn("k", F.lit(k + 1)), unit, ["song_mid"], [True])
+    near = _paired_blocks(numbered.withColumn("k", F.lit(k + 1)).select("user_id", "factors", "bias", "k"), unit,
+                          BLOCK_SIZE).applyInPandas(_best_of_block(["song_mid"], [True]),
+                                                    "user_id long, song_mid string, score double")
     others = (near.select("user_id", F.col("song_mid").alias("similar_mid"), F.col("score").alias("similarity"))
               .join(numbered.select("user_id", "song_mid"), "user_id").where("similar_mid <> song_mid"))
     order = Window.partitionBy("song_mid").orderBy(F.col("similarity").desc(), "similar_mid")

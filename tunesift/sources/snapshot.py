@@ -1,11 +1,13 @@
 """Versioned tables: every write makes a new complete version; readers switch after commit.
 
 A table lives under a root folder. Each version's data is written to a fresh folder, and
-only after that write has committed is a row appended to the small ``_versions`` table
-listing the folders (parts) that make up the version. Readers take the highest listed
-version, so they never see a partial write, never read a folder being written, and older
-versions stay readable. A version may reuse parts of earlier versions, so appending rows
-to a large log writes only the new rows.
+only after that write has committed is a row added to the small ``_versions`` table. It says which
+folders (parts) the write brings, and whether they replace those before or are added to them. Readers
+go through these rows in order, so they never see a partial write, never read a folder being written, and
+older versions stay readable. Appending rows to a large log writes only the new rows.
+
+Two writers at once may add rows of the same number. Both count, one after the other by their
+ids, so each gives a version of its own and no rows are lost.
 """
 
 from __future__ import annotations
@@ -19,9 +21,11 @@ from pyspark.sql import types as T
 from tunesift.sources.tables import read_if_written
 
 _VERSIONS = T.StructType([
-    T.StructField("version", T.LongType()),
+    T.StructField("number", T.LongType()),
+    T.StructField("adds", T.BooleanType()),
     T.StructField("parts", T.ArrayType(T.StringType())),
     T.StructField("format", T.StringType()),
+    T.StructField("id", T.StringType()),
 ])
 
 
@@ -35,9 +39,17 @@ class VersionedTable:
     def _versions_path(self) -> str:
         return f"{self.root}/_versions"
 
-    def versions(self) -> list[tuple[int, list[str], str]]:
+    def _writes(self) -> list[tuple]:
         rows = read_if_written(self.spark, self._versions_path, _VERSIONS).collect()
-        return sorted((r["version"], list(r["parts"]), r["format"]) for r in rows)
+        return sorted((r["number"], r["id"], r["adds"], list(r["parts"]), r["format"]) for r in rows)
+
+    def versions(self) -> list[tuple[int, list[str], str]]:
+        """Number, parts and format of every version, oldest first."""
+        found, parts = [], []
+        for version, (_, _, adds, new, fmt) in enumerate(self._writes(), 1):
+            parts = parts + new if adds else new
+            found.append((version, parts, fmt))
+        return found
 
     def latest_version(self) -> int:
         found = self.versions()
@@ -53,11 +65,12 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.format(fmt).load(parts)
 
-    def _commit(self, parts: list[str], fmt: str = "parquet") -> int:
-        version = self.latest_version() + 1
-        self.spark.createDataFrame([(version, parts, fmt)], _VERSIONS).coalesce(1).write.mode(
-            "append").parquet(self._versions_path)
-        return version
+    def _commit(self, parts: list[str], adds: bool = False, fmt: str = "parquet") -> int:
+        writes, own = self._writes(), uuid.uuid4().hex
+        number = writes[-1][0] + 1 if writes else 1
+        row = self.spark.createDataFrame([(number, adds, parts, fmt, own)], _VERSIONS).drop("id").coalesce(1)
+        row.write.parquet(f"{self._versions_path}/id={own}")  # a folder for each, as writers at once would share one
+        return 1 + [write[1] for write in self._writes()].index(own)
 
     def write(self, df: DataFrame) -> int:
         """A new version holding exactly the rows of ``df``."""
@@ -71,11 +84,9 @@ class VersionedTable:
 
     def append(self, df: DataFrame) -> int:
         """A new version: the latest version's parts plus a part holding ``df``'s rows."""
-        found = self.versions()
-        previous = found[-1][1] if found else []
         part = f"{self.root}/data/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(part)
-        return self._commit(previous + [part])
+        return self._commit([part], adds=True)
 
 
 def write_snapshot(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
