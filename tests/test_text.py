@@ -91,3 +91,11 @@ def test_keywords_match_brute_force(spark, request, which):
     assert set(got) == set(expected)
     bad = [(k, got[k], expected[k]) for k in expected if got[k] != expected[k]]
     assert not bad, bad[:5]
+
+
+def test_long_texts_are_tokenized_across_pieces(spark):
+    words = ["一首", "一首歌", "摇滚乐", "R&B"]
+    long = "来一首摇滚乐R&B一首歌😀x9 " * 700
+    got = _tokens(spark, [long, "一首歌" * 300], words, True)
+    assert got[0] == brute.tokenize(long, set(words))
+    assert got[1] == ["一首歌"] * 300

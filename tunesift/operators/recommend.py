@@ -7,7 +7,8 @@ last; then song_ord. A new member without keywords also skips songs already in t
 
 Work is shared across requests: each distinct (member, keyword list) is answered once, and the
 songs of a keyword are ranked once for all lists that hold it. A member with b blocked songs
-needs the first b + 1 songs of a ranking. For known members, the songs tied at the best count are
+needs at most the first b + 1 songs of a ranking; a few places serve nearly everyone, and only members
+still without a song go deeper. For known members, the songs tied at the best count are
 scored once per (member, keyword, count). Requests without keywords depend on the user only, so
 they are answered once per user.
 """
@@ -23,6 +24,9 @@ from tunesift.operators.factors import score_pairs, top_items, valid_rows
 from tunesift.operators.matching import distinct_lists, shared_matches
 from tunesift.operators.ranking import first_free, global_rank
 
+#: Places of a ranking that are looked at before members with long blacklists go deeper.
+PLACES = 8
+
 
 def parse_blacklist(users: DataFrame) -> DataFrame:
     """(user_id, song_mid) per distinct non-empty comma-separated piece, untrimmed."""
@@ -82,44 +86,83 @@ def cold_start_picks(members: DataFrame, catalog: DataFrame, blacklist: DataFram
             .join(ranked, "pos", "left").select("user_id", "song_mid", "total_plays"))
 
 
-def best_matches(wanted: DataFrame, lists: DataFrame, catalog: DataFrame, blacklist: DataFrame,
-                 user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
-    """The best match of each (user_id, list_id, known) row that has one.
+def _first_allowed(asking: DataFrame, songs: DataFrame, blacklist: DataFrame, key: str, deepest: int,
+                   places: int) -> DataFrame:
+    """The best song of each (user_id, ``key``) row of ``asking`` that the member has not blocked.
 
-    ``wanted`` holds distinct rows, user_id null for guests. Returns user_id, list_id, song_mid,
-    match_count and score (null unless known).
+    ``songs`` are the matches of each ``key``. The first ``places`` of every ranking serve nearly all
+    members. Only those who have blocked all of them go deeper, and only into the rankings they ask for.
     """
-    words, hits, counted = shared_matches(lists, catalog)
+    order = Window.partitionBy(key).orderBy(*_match_order())
+    served, depth, found = 0, min(places, deepest), None
+    while True:
+        ranked = songs.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= depth)
+        free = (asking.join(ranked, key).where((F.col("_r") > served) & (F.col("_r") <= F.col("_b") + 1))
+                .join(blacklist, ["user_id", "song_mid"], "left_anti"))
+        picked = first_per_key(free, ["user_id", key], [F.col("_r").asc()]).select(
+            "user_id", key, "song_mid", "match_count", "total_plays", "song_ord")
+        last = depth == deepest
+        if not last:
+            picked = picked.checkpoint(eager=True)
+        found = picked if found is None else found.unionByName(picked)
+        if last:
+            return found
+        asking = (asking.where(F.col("_b") >= depth).join(picked, ["user_id", key], "left_anti")
+                  .checkpoint(eager=True))
+        if asking.isEmpty():
+            return found
+        songs = songs.join(asking.select(key).distinct(), key, "left_semi")
+        served, depth = depth, min(depth * 8, deepest)
+
+
+def _most_matched(wanted: DataFrame, words: DataFrame, hits: DataFrame, counted: DataFrame,
+                  blacklist: DataFrame, places: int) -> DataFrame:
+    """The allowed song with the most matches, then plays, of each (user_id, list_id, known) row."""
     blocked = blacklist.groupBy("user_id").agg(F.count(F.lit(1)).alias("_b"))
     wanted = (wanted.join(blocked, "user_id", "left")
               .withColumn("_b", F.coalesce("_b", F.lit(0))).checkpoint(eager=True))
-    # The longest blacklist bounds every ranking, so that Spark can cut them before the shuffle.
-    depth = (wanted.agg(F.max("_b")).first()[0] or 0) + 1
-
-    def ranking(df: DataFrame, key: str) -> DataFrame:
-        order = Window.partitionBy(key).orderBy(*_match_order())
-        return df.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= depth)
-
-    def first_allowed(asking: DataFrame, ranked: DataFrame, key: str) -> DataFrame:
-        free = (asking.join(ranked, key).where(F.col("_r") <= F.col("_b") + 1)
-                .join(blacklist, ["user_id", "song_mid"], "left_anti"))
-        return first_per_key(free, ["user_id", key], [F.col("_r").asc()]).select(
-            "user_id", key, "song_mid", "match_count", "total_plays", "song_ord")
+    deepest = (wanted.agg(F.max("_b")).first()[0] or 0) + 1
 
     asked_words = wanted.join(words, "list_id").select("user_id", "list_id", "known", "keyword")
     word_users = (wanted.join(words, "list_id").select("user_id", "keyword", "_b").distinct())
-    by_word = first_allowed(word_users, ranking(hits, "keyword"), "keyword").alias("w")
+    by_word = _first_allowed(word_users, hits, blacklist, "keyword", deepest, places).alias("w")
     from_words = (asked_words.alias("a")
                   .join(by_word, F.col("a.user_id").eqNullSafe(F.col("w.user_id"))
                         & (F.col("a.keyword") == F.col("w.keyword")))
                   .select("a.user_id", "a.list_id", "w.song_mid", "w.match_count", "w.total_plays",
                           "w.song_ord"))
-    from_lists = first_allowed(wanted, ranking(counted, "list_id"), "list_id")
+    from_lists = _first_allowed(wanted.drop("known"), counted, blacklist, "list_id", deepest, places)
     best = first_per_key(from_words.unionByName(from_lists), ["user_id", "list_id"], _match_order())
-    best = (best.alias("m").join(wanted.alias("a"), F.col("a.user_id").eqNullSafe(F.col("m.user_id"))
+    return (best.alias("m").join(wanted.alias("a"), F.col("a.user_id").eqNullSafe(F.col("m.user_id"))
                                  & (F.col("a.list_id") == F.col("m.list_id")))
             .select("m.user_id", "m.list_id", "a.known", "m.song_mid", "m.match_count")
             .checkpoint(eager=True))
+
+
+def tied_candidates(wanted: DataFrame, lists: DataFrame, catalog: DataFrame, blacklist: DataFrame,
+                    places: int = PLACES) -> DataFrame:
+    """(user_id, list_id, song_mid, match_count) of the allowed songs tied at a member's highest count.
+
+    ``wanted`` is as for ``best_matches``. Only the ties are listed, never all matches of a list.
+    """
+    words, hits, counted = shared_matches(lists, catalog)
+    top = (_most_matched(wanted, words, hits, counted, blacklist, places).where(F.col("user_id").isNotNull())
+           .select("user_id", "list_id", "match_count"))
+    columns = ["user_id", "list_id", "song_mid", "match_count"]
+    ties = (top.join(words, "list_id").join(hits, ["keyword", "match_count"]).select(columns)
+            .unionByName(top.join(counted, ["list_id", "match_count"]).select(columns)).distinct())
+    return ties.join(blacklist, ["user_id", "song_mid"], "left_anti").select(columns)
+
+
+def best_matches(wanted: DataFrame, lists: DataFrame, catalog: DataFrame, blacklist: DataFrame,
+                 user_factors: DataFrame, item_factors: DataFrame, places: int = PLACES) -> DataFrame:
+    """The best match of each (user_id, list_id, known) row that has one.
+
+    ``wanted`` holds distinct rows, user_id null for guests. Returns user_id, list_id, song_mid,
+    match_count and score (null unless known). ``places`` is how deep rankings are kept at first.
+    """
+    words, hits, counted = shared_matches(lists, catalog)
+    best = _most_matched(wanted, words, hits, counted, blacklist, places)
     by_plays = best.where(~F.coalesce("known", F.lit(False))).select(
         "user_id", "list_id", "song_mid", "match_count", F.lit(None).cast("double").alias("score"))
 

@@ -26,6 +26,8 @@ from tunesift.functions.patterns import CJK_CLASS, LATIN_RUN, longest_word_patte
 # to the executors inside one compiled expression.
 MAX_PATTERN_WORDS = 50_000
 MAX_PATTERN_CHARS = 1_000_000
+# The join route looks for words in pieces of this many characters.
+PIECE_CHARS = 256
 
 
 def dictionary_words(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -69,13 +71,20 @@ class Tokenizer:
 
     def _join_route(self, df: DataFrame, key: str, text: str, out: str) -> DataFrame:
         chars = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit("(?s)."), 0)
-        lengths = F.array(*[F.lit(n) for n in self.lengths])
-        spans = (df.select(key, chars.alias("_c"))
-                 .select(key, "_c", F.posexplode("_c").alias("_p", "_ch"))
-                 .select(key, "_p", F.explode(F.filter(
-                     lengths, lambda n: F.col("_p") + n <= F.size("_c"))).alias("_n"), "_c")
-                 .select(key, "_p", "_n",
-                         F.array_join(F.slice("_c", F.col("_p") + 1, F.col("_n")), "").alias("word")))
+        # Texts are cut into pieces first, each with the characters that a word begun in it may reach
+        # into, so that rows stay small however long a text is.
+        reach = max(self.lengths, default=1) - 1
+        starts = F.sequence(F.lit(0), F.greatest(F.size("_c") - 1, F.lit(0)), F.lit(PIECE_CHARS))
+        pieces = (df.select(key, chars.alias("_c"))
+                  .select(key, F.explode(F.transform(starts, lambda s: F.struct(
+                      s.alias("at"), F.slice("_c", s + 1, F.lit(PIECE_CHARS + reach)).alias("chars")))).alias("_s")))
+        lengths = F.array(*[F.lit(n) for n in self.lengths]).cast("array<int>")
+        begins = F.sequence(F.lit(0), F.least(F.size("_s.chars"), F.lit(PIECE_CHARS)) - 1)
+        words = F.flatten(F.transform(begins, lambda p: F.transform(
+            F.filter(lengths, lambda n: p + n <= F.size("_s.chars")),
+            lambda n: F.struct((F.col("_s.at") + p).alias("_p"), n.alias("_n"),
+                               F.array_join(F.slice("_s.chars", p + 1, n), "").alias("word")))))
+        spans = pieces.where(F.size("_s.chars") > 0).select(key, F.inline(words))
         longest = (spans.join(self.words, "word")
                    .groupBy(key, "_p").agg(F.max("_n").alias("_n"))
                    .groupBy(key).agg(F.collect_list(F.struct("_p", "_n")).alias("_w")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import copy
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunesift.functions.matching import clean_keywords
@@ -75,15 +75,19 @@ class ServiceContext:
         found = keyword_songs(words.select("keyword").distinct(), self.catalog).select("keyword").distinct()
         return words.join(found, "keyword", "left_semi").select("request_id").distinct()
 
+    def known_requests(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Requests of known members with list_id and keywords, the lists, and each (user_id, list_id) once."""
+        known = rec.known_users(self.tables.user_factors).select("user_id")
+        reqs = self.with_keywords().join(known, "user_id", "left_semi")
+        lists = distinct_lists(reqs)
+        reqs = reqs.select("request_id", "user_id", "keywords").join(lists, "keywords")
+        return reqs, lists, reqs.select("user_id", "list_id", F.lit(True).alias("known")).distinct()
+
     def known_best(self) -> tuple[DataFrame, DataFrame]:
         """Requests of known members with their list_id and keywords, and the best match of each
         (user_id, list_id)."""
         t = self.tables
-        known = rec.known_users(t.user_factors).select("user_id")
-        reqs = self.with_keywords().join(known, "user_id", "left_semi")
-        lists = distinct_lists(reqs)
-        reqs = reqs.select("request_id", "user_id", "keywords").join(lists, "keywords")
-        wanted = reqs.select("user_id", "list_id", F.lit(True).alias("known")).distinct()
+        reqs, lists, wanted = self.known_requests()
         return reqs, rec.best_matches(wanted, lists, self.catalog, rec.parse_blacklist(t.users),
                                       t.user_factors, t.item_factors)
 
@@ -171,21 +175,14 @@ SELECT users.user_id, coalesce(bool_or({_valid_sql('user_factors')}), false) AS
 FROM users LEFT JOIN user_factors USING (user_id) GROUP BY users.user_id"""
 
 
-def _scored_best(ctx: ServiceContext) -> DataFrame:
-    m = ctx.matches().where(F.col("user_id").isNotNull())
-    free = m.join(rec.parse_blacklist(ctx.tables.users), ["user_id", "song_mid"], "left_anti")
-    known = rec.known_users(ctx.tables.user_factors).select("user_id")
-    w = Window.partitionBy("request_id")
-    best = (free.join(known, "user_id", "left_semi")
-            .withColumn("_m", F.max("match_count").over(w))
-            .where(F.col("match_count") == F.col("_m")).drop("_m"))
-    return score_pairs(best, ctx.tables.user_factors, ctx.tables.item_factors)
-
-
 def score_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Model score of each tied best match of known members."""
-    return _scored_best(ServiceContext(spark, base)).select(
-        "request_id", "song_mid", "match_count", "score")
+    ctx = ServiceContext(spark, base)
+    t = ctx.tables
+    reqs, lists, wanted = ctx.known_requests()
+    ties = rec.tied_candidates(wanted, lists, ctx.catalog, rec.parse_blacklist(t.users))
+    return (reqs.join(score_pairs(ties, t.user_factors, t.item_factors), ["user_id", "list_id"])
+            .select("request_id", "song_mid", "match_count", "score"))
 
 
 def pick_by_score(spark: SparkSession, base: str) -> DataFrame:
