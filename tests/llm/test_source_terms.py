@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from _util import assert_same_rows
+from tunesift.llm import source_terms
 from tunesift.llm.source_terms import AUDIT_SOURCES_SQL, audit_sources, sort_pointers, word_pointers
 
 
@@ -34,6 +35,17 @@ def test_odd_rows_equal_sql(spark):
     assert_same_rows(audit_sources(docs), want)
 
 
+def test_terms_of_several_blocks(spark, monkeypatch):
+    """Made-up words, each source having some of its own, so that blocks meet the sources in different orders."""
+    monkeypatch.setattr(source_terms, "BLOCK_TERMS", 2)
+    rows = [(f"shared {word * 3} " * (1 + i % 3), "en", source) for i in range(40)
+            for word, source in zip("kqxbhz", ["c", "a", "d", "b", "a", "c"])]
+    documents = pd.DataFrame(rows, columns=["text", "lang", "source"])
+    want = duckdb.sql(AUDIT_SOURCES_SQL).df()
+    assert len(documents) == len(rows) and (want["part"] == "pair").sum() == 12
+    assert_same_rows(audit_sources(spark.createDataFrame(rows, "text string, lang string, source string")), want)
+
+
 def test_no_documents(spark, small):
     assert audit_sources(spark.read.parquet(f"{small}/documents.parquet").where("false")).count() == 0
 
