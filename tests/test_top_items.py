@@ -38,3 +38,26 @@ def test_most_blocks_are_out_of_reach(spark):
     missed = ranked.where("block > 0").select("song_mid", "block").collect()
     met = {(r.user_id, r.block) for r in pairs.select("user_id", F.col("block")).collect()}
     assert all((u, r.block) in met for r in missed for u in np.flatnonzero(scores[:, int(r.song_mid[1:])] >= tenth))
+
+
+def test_items_ahead_over_groups_and_slices(spark):
+    people, songs, users, items = _ahead_tables(spark)
+    got = {r.user_id: r.ahead for r in fa.items_ahead(people, songs, block_size=4, group_size=16).collect()}
+    want = {}
+    for user, factors, bias, own, own_score in users:
+        scores = [(-(sum(a * b for a, b in zip(factors, f)) + bias + b0), mid) for mid, f, b0 in items]
+        want[user] = sum(s < (-own_score, own) for s in scores)
+    assert got == want
+
+
+def _ahead_tables(spark):
+    """Made-up factors in whole numbers, so that many scores tie."""
+    rng = np.random.default_rng(3)
+    vector = lambda: [float(x) for x in rng.integers(-1, 2, 10)]
+    items = [(f"s{i:03}", vector(), 0.0) for i in range(50)]
+    users = []
+    for user in range(40):
+        factors, (own, other, _) = vector(), items[rng.integers(50)]
+        users.append((user, factors, 0.0, own, sum(a * b for a, b in zip(factors, other))))
+    return (spark.createDataFrame(users, "user_id long, factors array<double>, bias double, own_mid string, own_score double"),
+            spark.createDataFrame(items, "song_mid string, factors array<double>, bias double"), users, items)
