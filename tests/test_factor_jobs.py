@@ -70,6 +70,20 @@ def test_length_of_vectors_does_not_change_neighbours(spark):
     assert {(r.song_mid, r.similar_mid) for r in got.collect()} == {("m1", "m2"), ("m2", "m1"), ("m3", "m1")}
 
 
+def test_neighbours_are_found_across_blocks_and_groups(spark):
+    # Made-up vectors, many of them in the same direction.
+    V = np.random.default_rng(3).integers(-2, 3, (150, 3)).astype(float)
+    V = V[np.abs(V).sum(axis=1) > 0]
+    rows = [(f"m{i:03}", 0.0, v.tolist()) for i, v in enumerate(V)]
+    got = similar_items(spark.createDataFrame(rows, "song_mid string, bias double, factors array<double>"), 4,
+                        block_size=7, group_size=40).toPandas()
+    cosine = V @ V.T / np.outer(np.linalg.norm(V, axis=1), np.linalg.norm(V, axis=1))
+    np.fill_diagonal(cosine, -2)
+    assert len(got) == 4 * len(V) and not (got.song_mid == got.similar_mid).any()
+    for mid, mine in got.sort_values("rank").groupby("song_mid"):
+        assert np.allclose(mine.similarity, np.sort(cosine[int(mid[1:])])[::-1][:4])
+
+
 def test_folded_members_minimise_the_loss(spark, small):
     items, V, b = _valid(small, "item_factors", "song_mid")
     known = set(_valid(small, "user_factors", "user_id")[0])
