@@ -56,3 +56,20 @@ def test_the_shared_table_grows_with_keywords_not_with_lists(spark):
     ranking = ListRanking(distinct_lists(spark.createDataFrame([(k,) for k in many], "keywords array<string>")), catalog)
     assert ranking.lists.count() == 63
     assert ranking.hits.selectExpr("sum(size(places))").first()[0] == len(names) * len(songs)
+
+
+def test_all_matches_are_made_without_shuffling_them(spark, lists, monkeypatch):
+    monkeypatch.setattr(list_ranking, "BLOCK_SIZE", 16)
+    monkeypatch.setattr(list_ranking, "PORTION", 5)
+    table, words = lists
+    ranking = ListRanking(table, spark.createDataFrame(
+        SONGS, "song_mid string, tags string, total_plays long, song_ord long"))
+    asked = [(n * 100 + k, [None, 1, 2][n], i) for k, i in enumerate(words) for n in range(3)]
+    requests = spark.createDataFrame(asked, "request_id long, user_id long, list_id long")
+    out = {(1, f"s{i:02}") for i in range(0, 40, 3)} | {(2, "s01"), (2, "gone"), (3, "s02")}
+    for excluded in (None, out):
+        table = None if excluded is None else spark.createDataFrame(list(out) * 2, "user_id long, song_mid string")
+        found = ranking.matches(requests, table)
+        assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[0]
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(
+            ((r, u, mid, n) for r, u, i in asked for mid, n in _expected(words[i]) if (u, mid) not in (excluded or ())), key=str)
