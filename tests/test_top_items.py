@@ -61,3 +61,15 @@ def _ahead_tables(spark):
         users.append((user, factors, 0.0, own, sum(a * b for a, b in zip(factors, other))))
     return (spark.createDataFrame(users, "user_id long, factors array<double>, bias double, own_mid string, own_score double"),
             spark.createDataFrame(items, "song_mid string, factors array<double>, bias double"), users, items)
+
+
+def test_first_scores_of_rows_equal_a_full_sort():
+    rng = np.random.default_rng(3)
+    for columns in (1, 4, 300):
+        scores = rng.integers(0, 40, (50, columns)).astype(float)
+        scores[::7, ::3] = np.nan
+        ks = rng.integers(1, 12, 50)
+        order = np.argsort(-scores, axis=1, kind="stable")
+        want = [(i, int(c)) for i in range(50) for c in order[i, :ks[i]]]
+        rows, found = fa._first_of_rows(scores, ks)
+        assert list(zip(rows.tolist(), found.tolist())) == want
