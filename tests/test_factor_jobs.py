@@ -115,3 +115,15 @@ def test_song_and_tag_rows_sum_to_a_useful_model(spark, small):
     judged, hits = _hits(_log(small), users, np.stack(part["user"].factors), part["user"].bias.to_numpy(),
                          songs.index.to_numpy(), V, vb)
     assert hits / judged >= 0.8 * fm.popularity_hit_rate(Tables(spark, small).interactions)
+
+
+def test_the_log_is_dealt_out_once_for_training(spark):
+    # Made-up log: member 1 ends with a song heard before, member 2 has one song only.
+    log = spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (3, 2, "a"), (4, 2, "a"), (5, 1, "a"), (6, None, "a")],
+                                "seq long, user_id long, song_mid string")
+    kept, held = fm.holdout(log)
+    assert sorted(r.seq for r in kept.collect()) == [1, 2, 3, 4]
+    assert [tuple(r) for r in held.collect()] == [(1, "a", 5)]
+    assert sorted(r.seq for r in fm.holdout(log, whole_song=True)[0].collect()) == [2, 3, 4]
+    pairs = kept.groupBy("user_id", "song_mid").count()
+    assert pairs._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
