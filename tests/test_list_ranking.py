@@ -1,5 +1,7 @@
 """Rankings of songs for many keyword lists, compared with plain Python over every list and song."""
 
+import numpy as np
+import pandas as pd
 import pytest
 
 import brute
@@ -48,6 +50,14 @@ def test_songs_are_ranked_across_blocks_and_groups(spark, lists, monkeypatch):
         (i, mid, n) for i, keywords in words.items() for mid, n in _expected(keywords))
 
 
+def test_a_task_returns_only_the_first_songs_of_all_its_blocks():
+    hits = pd.DataFrame([(b, 7, np.array([0, 2]), np.array([1, 1 + b])) for b in range(3)],
+                        columns=["block", "unit", "places", "counts"])
+    lists = pd.DataFrame({"list_id": [5, 6], "units": [np.array([7]), np.array([8])], "wanted": [3, 3]})
+    found = list_ranking._first_songs(4)((0, 0), lists, hits)
+    assert found.values.tolist() == [[5, 10, 3], [5, 6, 2], [5, 0, 1]]
+
+
 def test_the_shared_table_grows_with_keywords_not_with_lists(spark):
     names = ["rock", "jazz", "folk", "indie", "metal", "swing"]
     songs = [(f"s{i:02}", ",".join(names), i, i) for i in range(20)]
